@@ -121,7 +121,7 @@ def activity_distribution(counts: DataFrame, by: Sequence[str] = ()) -> DataFram
         F.count_if(F.col("n") == 1).alias("ones"),
         F.count_if(F.col("n") < 10).alias("below10")))
     j = dist.join(F.broadcast(side), list(by), "inner") if by else \
-        dist.withColumn("__k", F.lit(0)).join(F.broadcast(side.withColumn("__k", F.lit(0))), "__k")
+        dist.select("*", *[F.lit(v).alias(k) for k, v in side.collect()[0].asDict().items()])
     return j.select(*by, "n", "keys", (F.col("keys") / F.col("ids")).alias("share"),
                     F.round(100.0 * F.col("ones") / F.col("ids"), 2).alias("pct_one"),
                     F.round(100.0 * F.col("below10") / F.col("ids"), 2).alias("pct_below_10"))
