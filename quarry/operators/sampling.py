@@ -121,3 +121,9 @@ def mask_pairs(df: DataFrame, keys: Sequence[str], pct: float, seed, name: str =
     h = df.withColumn("__h", seeded_hash(seed, *keys))
     ranked = hashed_rank(h, "__h", list(keys))
     return ranked.withColumn(name, F.col("__rank") <= F.lit(pick)).drop("__h", "__rank")
+
+
+def uniform(seed, *keys) -> F.Column:
+    """A seeded uniform draw in [0, 1) per key: the 60-bit seeded hash scaled
+    down, the same for a key however the rows are partitioned."""
+    return seeded_hash(seed, *keys).cast("double") / F.lit(float(2 ** HASH_BITS))
