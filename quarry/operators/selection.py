@@ -1,12 +1,12 @@
 """Model selection on Spark: fold fits, grouped scores, curves and feature
 elimination.
 
-Every fit is a distributed ``pyspark.ml`` fit over one cached, folded input.
-Sweeps over settings and folds submit their fits from a few driver threads
-(each fit is itself a set of Spark jobs), and the predictions of all fitted
-models are scored together: one union of ``transform`` outputs tagged with
-(setting, fold, part), reduced by grouped aggregations to confusion counts,
-per-score counts or log-loss sums. Only those small tables reach the driver.
+Every fit is a distributed ``pyspark.ml`` fit over one cached, folded and
+right-sized input. Sweeps over settings and folds submit their fits from a few
+driver threads (each fit is itself a set of Spark jobs), and each thread
+scores its model right away: grouped aggregations reduce the predictions to
+confusion counts, per-score counts or log-loss sums, and only those numbers
+reach the driver.
 """
 
 from __future__ import annotations
@@ -43,11 +43,28 @@ def as_vectors(df: DataFrame, features: str = "features", out: str = "fv") -> Da
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
+# Rows per partition of a cached model input. Iterative fits run one job per
+# iteration, so a small input spread thin pays the task overhead many times;
+# a large input keeps one partition per this many rows.
+ROWS_PER_PARTITION = 50_000
+
+
+def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
+    """``df`` coalesced to about one partition per ``rows_per_partition`` rows
+    (never more partitions than it has), cached."""
+    df = df.cache()
+    n = df.count()
+    want = max(1, math.ceil(n / rows_per_partition))
+    if want < df.rdd.getNumPartitions():
+        df = df.coalesce(want).cache()
+    return df
+
+
 def folded(df: DataFrame, id_col: str, k: int, seed, stratify: str | None = None,
            fold_col: str = "fold") -> DataFrame:
     """Rows tagged with a stratified fold 0..k-1 (exact shares, hash order),
-    cached because every fit of a sweep reads it."""
-    return sampling.assign_folds(df, id_col, k, seed, stratify=stratify, name=fold_col).cache()
+    cached and right-sized because every fit of a sweep reads it."""
+    return right_sized(sampling.assign_folds(df, id_col, k, seed, stratify=stratify, name=fold_col))
 
 
 def fit_timed(estimator, data: DataFrame, params: dict | None = None):
@@ -75,20 +92,6 @@ def fold_fits(estimator, data: DataFrame, k: int, settings: Sequence[dict] = ({}
     return run_parallel(one, tasks, threads)
 
 
-def tagged_predictions(fits: Sequence[tuple], data: DataFrame, keep: Sequence[str],
-                       fold_col: str = "fold") -> DataFrame:
-    """Union of every fitted model's predictions over ``data``, tagged with
-    ``setting``, ``fold`` and ``part`` ('train' or 'valid')."""
-    out = None
-    for i, f, model, _ in fits:
-        p = model.transform(data).select(
-            F.lit(i).alias("setting"), F.lit(f).alias("fold"),
-            F.when(F.col(fold_col) == f, F.lit("valid")).otherwise(F.lit("train")).alias("part"),
-            *keep)
-        out = p if out is None else out.unionByName(p)
-    return out
-
-
 def positive_probability(prob_col: str = "probability", index: int = 1):
     return vector_to_array(F.col(prob_col))[index]
 
@@ -171,6 +174,41 @@ def grouped_log_loss(scored: DataFrame, by: Sequence[str], prob: str, label: str
     return scored.groupBy(*by).agg(F.avg(-F.log(F.greatest(p_true, F.lit(eps)))).alias("log_loss"))
 
 
+def binary_metrics(scored: DataFrame, label: str = "label", prediction: str = "prediction",
+                   score: str | None = None) -> dict:
+    """F1, precision, recall and accuracy of one scored table, plus ROC AUC of
+    ``score`` when given (None with one class). Two small aggregations."""
+    scored = scored.cache()
+    out = binary_scores(scored, [], label, prediction).first().asDict()
+    if score is not None:
+        r = grouped_auc(scored, [], score, label).collect()
+        out["auc"] = float(r[0]["auc"]) if r else None
+    scored.unpersist()
+    return out
+
+
+def multiclass_metrics(scored: DataFrame, label: str, prob: str, n_classes: int,
+                       prediction: str = "prediction") -> dict:
+    """Macro-F1, accuracy, log loss and macro one-vs-rest AUC of one scored
+    table."""
+    scored = scored.cache()
+    out = macro_f1_scores(scored, [], label, prediction).first().asDict()
+    out["log_loss"] = grouped_log_loss(scored, [], prob, label).first()["log_loss"]
+    r = multiclass_auc(scored, [], prob, label, n_classes).collect()
+    out["auc"] = float(r[0]["auc"]) if r and r[0]["auc"] is not None else None
+    scored.unpersist()
+    return out
+
+
+def fold_summary(values: Sequence[float]) -> tuple[float | None, float | None]:
+    """Mean and population deviation of per-fold values (None ignored)."""
+    v = [x for x in values if x is not None]
+    if not v:
+        return None, None
+    m = sum(v) / len(v)
+    return m, math.sqrt(sum((x - m) ** 2 for x in v) / len(v))
+
+
 def mean_and_spread(scores: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
     """Mean and two population deviations of ``value`` over the rows of each
     key (folds)."""
@@ -178,26 +216,6 @@ def mean_and_spread(scores: DataFrame, keys: Sequence[str], value: str) -> DataF
                                      (2 * F.coalesce(F.stddev_pop(value), F.lit(0.0))).alias("spread"))
 
 
-def validation_curve(fits: Sequence[tuple], data: DataFrame, label: str = "label",
-                     metric: str = "f1", fold_col: str = "fold") -> list[dict]:
-    """Mean and population deviation of a train and a validation score per
-    setting over folds: ``[{setting, train, train_sd, valid, valid_sd}]``.
-    ``metric`` is 'f1' (binary, class 1) or 'macro_f1'."""
-    pred = tagged_predictions(fits, data, [label, "prediction"], fold_col)
-    by = ["setting", "fold", "part"]
-    scores = binary_scores(pred, by, label) if metric == "f1" else macro_f1_scores(pred, by, label)
-    summary = scores.groupBy("setting", "part").agg(F.avg(metric).alias("m"),
-                                                    F.coalesce(F.stddev_pop(metric), F.lit(0.0)).alias("sd"))
-    got: dict = {}
-    for r in summary.collect():
-        got.setdefault(r["setting"], {})[r["part"]] = (r["m"], r["sd"])
-    out = []
-    for i in sorted(got):
-        tr, va = got[i].get("train", (None, None)), got[i].get("valid", (None, None))
-        out.append({"setting": i, "train": tr[0], "train_sd": tr[1], "valid": va[0], "valid_sd": va[1]})
-    return out
-
-
 def nested_prefix(fractions: Sequence[float], seed, id_col: str) -> Callable[[DataFrame, int], DataFrame]:
     """Training-part filter for learning curves: setting i keeps the first
     ``ceil(fractions[i] * n)`` rows of the training part in seeded-hash order,
@@ -210,54 +228,33 @@ def nested_prefix(fractions: Sequence[float], seed, id_col: str) -> Callable[[Da
     return keep
 
 
-def subset_predictions(fits: Sequence[tuple], data: DataFrame, keep: Sequence[str],
-                       fold_col: str = "fold") -> DataFrame:
-    """Like :func:`tagged_predictions`, but the 'train' part is the subset each
-    model was fitted on (learning curves)."""
-    out = None
-    for i, f, model, _, train in fits:
-        tr = model.transform(train).select(F.lit(i).alias("setting"), F.lit(f).alias("fold"),
-                                           F.lit("train").alias("part"), *keep)
-        va = model.transform(data.where(F.col(fold_col) == f)).select(
-            F.lit(i).alias("setting"), F.lit(f).alias("fold"), F.lit("valid").alias("part"), *keep)
-        both = tr.unionByName(va)
-        out = both if out is None else out.unionByName(both)
-    return out
-
-
 def learning_curve(estimator, data: DataFrame, k: int, fractions: Sequence[float], seed, id_col: str,
-                   label: str = "label", metric: str = "f1", fold_col: str = "fold",
-                   threads: int = FIT_THREADS) -> list[dict]:
-    """Train and validation score (mean and population deviation over folds)
-    for nested subsets of each training fold: ``[{fraction, train_rows, train,
-    train_sd, valid, valid_sd}]``."""
+                   label: str = "label", fold_col: str = "fold", threads: int = FIT_THREADS) -> list[dict]:
+    """Binary F1 on the training subset and on the held-out fold (mean and
+    population deviation over folds) for nested subsets of each training fold:
+    ``[{fraction, train_rows, train, train_sd, valid, valid_sd}]``. Each fit is
+    scored in its own thread right after fitting."""
     cut = nested_prefix(fractions, seed, id_col)
     tasks = [(i, f) for i in range(len(fractions)) for f in range(k)]
 
     def one(task):
         i, f = task
         train = cut(data.where(F.col(fold_col) != f), i).cache()
-        model, secs = fit_timed(estimator, train)
-        return i, f, model, secs, train
-
-    fits = run_parallel(one, tasks, threads)
-    pred = subset_predictions(fits, data, [label, "prediction"], fold_col)
-    by = ["setting", "fold", "part"]
-    scores = binary_scores(pred, by, label) if metric == "f1" else macro_f1_scores(pred, by, label)
-    sizes = {(i, f): t.count() for i, f, _, _, t in fits}
-    summary = scores.groupBy("setting", "part").agg(F.avg(metric).alias("m"),
-                                                    F.coalesce(F.stddev_pop(metric), F.lit(0.0)).alias("sd"))
-    got: dict = {}
-    for r in summary.collect():
-        got.setdefault(r["setting"], {})[r["part"]] = (r["m"], r["sd"])
+        model, _ = fit_timed(estimator, train)
+        tr = binary_metrics(model.transform(train).select(label, "prediction"), label)["f1"]
+        va = binary_metrics(model.transform(data.where(F.col(fold_col) == f)).select(label, "prediction"), label)["f1"]
+        rows = train.count()
+        train.unpersist()
+        return i, f, rows, tr, va
+
+    got = run_parallel(one, tasks, threads)
     out = []
     for i, frac in enumerate(fractions):
-        tr, va = got.get(i, {}).get("train", (None, None)), got.get(i, {}).get("valid", (None, None))
-        rows = sum(sizes[(i, f)] for f in range(k)) / k
-        out.append({"fraction": float(frac), "train_rows": float(rows), "train": tr[0], "train_sd": tr[1],
-                    "valid": va[0], "valid_sd": va[1]})
-    for *_, t in fits:
-        t.unpersist()
+        mine = [g for g in got if g[0] == i]
+        tr, tr_sd = fold_summary([g[3] for g in mine])
+        va, va_sd = fold_summary([g[4] for g in mine])
+        out.append({"fraction": float(frac), "train_rows": sum(g[2] for g in mine) / len(mine), "train": tr,
+                    "train_sd": tr_sd, "valid": va, "valid_sd": va_sd})
     return out
 
 
@@ -279,35 +276,41 @@ def recursive_elimination(fit_weights: Callable[[DataFrame, list[int]], tuple],
                           fold_col: str = "fold", threads: int = FIT_THREADS):
     """Recursive feature elimination with cross-validation. On each fold, fit on
     the kept features, score the held-out fold, then drop the ``step`` kept
-    features with the smallest absolute weight, down to one feature. The best
-    count has the highest mean validation score (ties to fewer features); a
-    final elimination on all rows down to that count gives the chosen
-    features. ``fit_weights(train, kept) -> (model, weights)`` and
-    ``score(model, valid, kept) -> float`` close over the estimator."""
-    def eliminate(train: DataFrame, valid: DataFrame | None, stop: int):
+    features with the smallest absolute weight (ties to the lower index), down
+    to one feature. The best count has the highest mean validation score (ties
+    to fewer features). The same elimination on all rows, run alongside the
+    folds, passes through every count of the folds' path, so its kept set at
+    the best count is the answer. ``fit_weights(train, kept) -> (model,
+    weights)`` and ``score(model, valid, kept) -> float`` close over the
+    estimator. Returns the curve [(count, mean, deviation)], the best count
+    and the kept feature indexes."""
+    def eliminate(train: DataFrame, valid: DataFrame | None):
         kept = list(range(n_features))
         trace = []
         while True:
             model, w = fit_weights(train, kept)
-            if valid is not None:
-                trace.append((len(kept), score(model, valid, kept)))
-            if len(kept) <= stop:
-                return kept, trace
-            drop = min(step, len(kept) - stop)
+            trace.append((len(kept), score(model, valid, kept) if valid is not None else list(kept)))
+            if len(kept) <= 1:
+                return trace
+            drop = min(step, len(kept) - 1)
             order = sorted(range(len(kept)), key=lambda j: (abs(w[j]), j))
             gone = {kept[j] for j in order[:drop]}
             kept = [f for f in kept if f not in gone]
 
-    def one_fold(f):
-        return eliminate(data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f), 1)[1]
+    def one(f):
+        if f < 0:
+            return eliminate(data, None)
+        return eliminate(data.where(F.col(fold_col) != f), data.where(F.col(fold_col) == f))
 
-    traces = run_parallel(one_fold, list(range(k)), threads)
+    traces = run_parallel(one, [-1, *range(k)], threads)
+    path = dict(traces[0])
     by_count: dict = {}
-    for trace in traces:
+    for trace in traces[1:]:
         for n, s in trace:
             by_count.setdefault(n, []).append(s)
-    curve = sorted((n, sum(v) / len(v), math.sqrt(sum((x - sum(v) / len(v)) ** 2 for x in v) / len(v)))
-                   for n, v in by_count.items())
+    curve = []
+    for n, v in sorted(by_count.items()):
+        m = sum(v) / len(v)
+        curve.append((n, m, math.sqrt(sum((x - m) ** 2 for x in v) / len(v))))
     best = max(curve, key=lambda r: (r[1], -r[0]))[0]
-    chosen, _ = eliminate(data, None, best)
-    return curve, best, chosen
+    return curve, best, path[best]

@@ -21,7 +21,8 @@ def data_root() -> str:
 def spark():
     from quarry.session import build_session
     s = build_session("quarry-tests", master="local[*]",
-                      conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false"})
+                      conf={"spark.sql.shuffle.partitions": "8", "spark.ui.showConsoleProgress": "false",
+                                "spark.driver.memory": "12g"})
     s.sparkContext.setLogLevel("ERROR")
     if not s.sparkContext.getCheckpointDir():
         s.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quarry-test-ckpt-"))
