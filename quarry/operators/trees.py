@@ -96,3 +96,61 @@ def depth_confusion(data: DataFrame, trees: Sequence[tuple], vec: str, label: st
     parts = data.select(vec, label, fold_col).mapInPandas(fn, schema)
     return parts.groupBy("fold", "part", "depth").sum("tp", "fp", "fn", "n").toDF(
         "fold", "part", "depth", "tp", "fp", "fn", "n")
+
+
+def leaf_values(x: np.ndarray, tree: dict) -> np.ndarray:
+    """Value of the leaf each row reaches."""
+    node = np.zeros(x.shape[0], dtype=np.int64)
+    rows = np.arange(x.shape[0])
+    while True:
+        internal = tree["left"][node] >= 0
+        if not internal.any():
+            return tree["prediction"][node]
+        f = np.where(internal, tree["feature"][node], 0)
+        go_left = x[rows, f] <= tree["threshold"][node]
+        node = np.where(internal, np.where(go_left, tree["left"][node], tree["right"][node]), node)
+
+
+def flatten_boosted(model) -> tuple[list[dict], np.ndarray]:
+    """The regression trees of a boosted binary classifier and their weights."""
+    return [flatten_tree(t) for t in model.trees], np.asarray(model.treeWeights, dtype=np.float64)
+
+
+def staged_confusion(data: DataFrame, models: Sequence[tuple], vec: str, label: str, fold_col: str,
+                     rounds: Sequence[int]) -> DataFrame:
+    """Binary confusion counts per (fold, part, rounds) of boosted models cut
+    to their first ``rounds`` trees: the margin is the weighted sum of the
+    first trees and class 1 is predicted when it is positive. ``models`` holds
+    (fold, trees, weights) fitted without the fold."""
+    models = list(models)
+    rounds = sorted(rounds)
+
+    def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        acc: dict = {}
+        for pdf in batches:
+            if len(pdf) == 0:
+                continue
+            x = np.stack([np.asarray(v, dtype=np.float64) for v in pdf[vec].to_numpy()])
+            y = pdf[label].to_numpy().astype(np.float64) == 1.0
+            folds = pdf[fold_col].to_numpy()
+            for f, tree_list, weights in models:
+                use = min(len(tree_list), rounds[-1])
+                margins = np.cumsum(np.stack([weights[t] * leaf_values(x, tree_list[t]) for t in range(use)],
+                                             axis=1), axis=1)
+                for part, mask in (("valid", folds == f), ("train", folds != f)):
+                    if not mask.any():
+                        continue
+                    t = y[mask]
+                    for m in rounds:
+                        p = margins[mask, min(m, use) - 1] > 0
+                        a = acc.setdefault((f, part, m), [0, 0, 0, 0])
+                        a[0] += int((p & t).sum()); a[1] += int((p & ~t).sum()); a[2] += int((~p & t).sum())
+                        a[3] += int(mask.sum())
+        if acc:
+            yield pd.DataFrame([(k[0], k[1], k[2], *v) for k, v in acc.items()],
+                               columns=["fold", "part", "rounds", "tp", "fp", "fn", "n"])
+
+    schema = "fold int, part string, rounds int, tp long, fp long, fn long, n long"
+    parts = data.select(vec, label, fold_col).mapInPandas(fn, schema)
+    return parts.groupBy("fold", "part", "rounds").sum("tp", "fp", "fn", "n").toDF(
+        "fold", "part", "rounds", "tp", "fp", "fn", "n")

@@ -199,3 +199,19 @@ def test_candidate_network_loss_matches_numpy(spark):
         assert got[j]["log_loss"] == pytest.approx(want[j], rel=1e-9)
     order = sorted(range(9), key=lambda j: (want[j], j))
     assert [got[j]["rank"] for j in order] == list(range(1, 10))
+
+
+def test_boosting_prefix_equals_short_fit(spark):
+    rng = np.random.default_rng(4)
+    x = rng.normal(size=(200, 3))
+    y = ((x[:, 0] - x[:, 2] + 0.3 * rng.normal(size=200)) > 0).astype(float)
+    df = spark.createDataFrame([(i, [float(v) for v in x[i]], float(y[i])) for i in range(200)],
+                               "id long, features array<double>, label double")
+    data = selection.as_vectors(df, "features", "fv").cache()
+    from pyspark.ml.classification import GBTClassifier
+    long = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=12, maxDepth=2, stepSize=0.1, seed=0).fit(data)
+    tlist, weights = trees.flatten_boosted(long)
+    margins = np.cumsum(np.stack([weights[t] * trees.leaf_values(x, tlist[t]) for t in range(12)], axis=1), axis=1)
+    short = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=5, maxDepth=2, stepSize=0.1, seed=0).fit(data)
+    direct = np.array([r["prediction"] for r in short.transform(data).orderBy("id").collect()])
+    assert (direct == (margins[:, 4] > 0).astype(float)).all()
