@@ -215,3 +215,15 @@ def test_boosting_prefix_equals_short_fit(spark):
     short = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=5, maxDepth=2, stepSize=0.1, seed=0).fit(data)
     direct = np.array([r["prediction"] for r in short.transform(data).orderBy("id").collect()])
     assert (direct == (margins[:, 4] > 0).astype(float)).all()
+
+
+def test_cluster_on_projections_ranges(spark, small_dir):
+    rows = clustering.cluster_on_projections(spark, small_dir, widths=[2, 3], methods=["pca", "random"]).collect()
+    assert sorted({(r["projection"], r["width"], r["clusterer"]) for r in rows}) == sorted(
+        (m, w, c) for m in ("pca", "random") for w in (2, 3) for c in ("kmeans", "mixture"))
+    for r in rows:
+        assert -0.5 <= r["ari"] <= 1
+        for c in ("nmi", "ami", "homogeneity", "completeness", "v_measure"):
+            assert -1e-9 <= r[c] <= 1 + 1e-9
+        if r["clusterer"] == "kmeans":
+            assert r["fit"] >= 0
