@@ -4,8 +4,8 @@ A Gini tree grown with maximum depth d is the depth-d truncation of the same
 tree grown deeper: growth is level by level, a node's split depends only on
 its rows, and every node keeps the majority class of its rows as its
 prediction. So one deep fit per fold gives the predictions of all shallower
-trees. The fitted tree (a few thousand nodes at most per level budget) is read
-into flat arrays and shipped with the task; rows are walked down it in NumPy
+trees. The fitted tree's nodes are read from its saved table into flat arrays
+and shipped with the task; rows are walked down it in NumPy
 batches, recording the prediction at each depth.
 """
 
@@ -15,33 +15,43 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from quarry.session import ship_by_value
+from quarry.session import scratch_path, ship_by_value
 
 ship_by_value(__name__)
 
 
+def tree_nodes(model) -> DataFrame:
+    """The nodes of a fitted tree, forest or boosted model, as a table: tree, node
+    (0 is the root), left and right (-1 at leaves), feature, threshold and
+    prediction. Rows with value <= threshold go left.
+
+    The model is saved in the shared folder, where Spark writes its nodes as a
+    table, so no node is asked for one by one.
+    """
+    spark = SparkSession.active()
+    path = scratch_path(spark, "tree-nodes")
+    model.save(path)
+    nodes = spark.read.parquet(f"{path}/data")
+    nodes = nodes.select("treeID", "nodeData.*") if "nodeData" in nodes.columns else nodes.withColumn("treeID", F.lit(0))
+    return nodes.select(F.col("treeID").alias("tree"), F.col("id").alias("node"), F.col("leftChild").alias("left"),
+                        F.col("rightChild").alias("right"), F.col("split.featureIndex").alias("feature"),
+                        F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"), "prediction")
+
+
+def flatten_trees(model) -> list[dict[str, np.ndarray]]:
+    """For each tree of a model the arrays feature, threshold, left, right (-1 at
+    leaves) and prediction, node 0 the root."""
+    nodes = tree_nodes(model).toPandas().fillna({"threshold": 0.0}).sort_values(["tree", "node"])
+    return [{c: own[c].to_numpy() for c in ("feature", "threshold", "left", "right", "prediction")}
+            for _, own in nodes.groupby("tree")]
+
+
 def flatten_tree(model) -> dict[str, np.ndarray]:
-    """Arrays feature, threshold, left, right (-1 at leaves) and prediction,
-    node 0 the root. Rows with value <= threshold go left."""
-    feature, threshold, left, right, prediction = [], [], [], [], []
-    stack = [(model._java_obj.rootNode(), 0)]
-    feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1), prediction.append(0.0)
-    while stack:
-        node, idx = stack.pop()
-        prediction[idx] = float(node.prediction())
-        if node.getClass().getSimpleName() != "InternalNode":
-            continue
-        split = node.split()
-        feature[idx] = int(split.featureIndex())
-        threshold[idx] = float(split.threshold())
-        for child, side in ((node.leftChild(), left), (node.rightChild(), right)):
-            side[idx] = len(feature)
-            feature.append(-1), threshold.append(0.0), left.append(-1), right.append(-1), prediction.append(0.0)
-            stack.append((child, side[idx]))
-    return {"feature": np.array(feature), "threshold": np.array(threshold), "left": np.array(left),
-            "right": np.array(right), "prediction": np.array(prediction)}
+    """The arrays of a single tree."""
+    return flatten_trees(model)[0]
 
 
 def depth_predictions(x: np.ndarray, tree: dict, max_depth: int) -> np.ndarray:
@@ -113,7 +123,7 @@ def leaf_values(x: np.ndarray, tree: dict) -> np.ndarray:
 
 def flatten_boosted(model) -> tuple[list[dict], np.ndarray]:
     """The regression trees of a boosted binary classifier and their weights."""
-    return [flatten_tree(t) for t in model.trees], np.asarray(model.treeWeights, dtype=np.float64)
+    return flatten_trees(model), np.asarray(model.treeWeights, dtype=np.float64)
 
 
 def staged_confusion(data: DataFrame, models: Sequence[tuple], vec: str, label: str, fold_col: str,
