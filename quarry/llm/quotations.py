@@ -84,16 +84,17 @@ def build_conversations(messages: DataFrame) -> DataFrame:
         "message_id", "sent", "role", "answers", F.regexp_replace(own, r"^\s+|\s+$", "").alias("text")).checkpoint()
 
     # Each message points to one before it; pointers double their reach in each step.
+    # Only messages that don't yet point to a first message take part in a step.
     reach = told.select("message_id", F.coalesce("answers", "message_id").alias("first"),
                         F.col("answers").isNotNull().cast("int").alias("depth")).checkpoint()
     while True:
-        further = reach.select(F.col("message_id").alias("first"), F.col("first").alias("further"),
-                               F.col("depth").alias("more")).where("more > 0")
-        longer = reach.join(further, "first", "left")
-        reach = longer.select("message_id", F.coalesce("further", "first").alias("first"),
-                              (F.col("depth") + F.coalesce("more", F.lit(0))).alias("depth"),
-                              F.col("more").isNotNull().alias("moved")).checkpoint()
-        if not reach.where("moved").limit(1).count():
+        further = reach.where("depth > 0").select(F.col("message_id").alias("first"), F.col("first").alias("further"),
+                                                  F.col("depth").alias("more"))
+        moved = reach.join(further, "first").select("message_id", F.col("further").alias("first"),
+                                                    (F.col("depth") + F.col("more")).alias("depth")).checkpoint()
+        if not moved.limit(1).count():
             break
+        farthest = reach.union(moved).groupBy("message_id").agg(F.max(F.struct("depth", "first")).alias("far"))
+        reach = farthest.select("message_id", "far.first", "far.depth").checkpoint()
     return told.join(reach, "message_id").select(F.col("first").alias("conversation_id"), "depth", "sent", "message_id",
                                                  "answers", "role", "text")
