@@ -25,9 +25,8 @@ from quarry.operators import sampling
 # Fits in flight at once; each is a distributed job, so a few suffice to keep
 # the executors busy when single fits are small.
 FIT_THREADS = 8
-# Scores are rounded before ranking so ties are exact and the number of
-# distinct scores per group is bounded (at most 10^6 + 1 for probabilities).
-SCORE_DECIMALS = 6
+# Ranges of scores that are ranked apart.
+SCORE_BUCKETS = 1024
 
 
 def run_parallel(fn: Callable, items: Sequence, threads: int = FIT_THREADS) -> list:
@@ -138,18 +137,27 @@ def macro_f1_scores(pred: DataFrame, by: Sequence[str], label: str = "label",
                                 (F.sum("correct") / F.sum("support")).alias("accuracy"))
 
 
-def grouped_auc(scored: DataFrame, by: Sequence[str], score: str, label: str,
-                decimals: int = SCORE_DECIMALS) -> DataFrame:
-    """ROC AUC per group by rank sums over per-(group, rounded score) counts:
-    ties count half. Groups with one class only are left out. The window runs
-    over distinct rounded scores of a group, a bounded number of rows."""
-    by = list(by)
-    s = F.round(F.col(score).cast("double"), decimals)
-    cnt = scored.groupBy(*by, s.alias("__s")).agg(
-        F.sum(F.col(label).cast("long")).alias("pos"), F.sum(1 - F.col(label).cast("long")).alias("neg"))
-    w = (Window.partitionBy(*by) if by else Window).orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
-    ranked = cnt.withColumn("below", F.coalesce(F.sum("neg").over(w), F.lit(0)))
-    per = ranked.groupBy(*by).agg(F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("u"),
+def grouped_auc(scored: DataFrame, by: Sequence[str], score: str, label: str) -> DataFrame:
+    """ROC AUC per group by exact rank sums: ties count half, and groups with one
+    class only are left out.
+
+    Scores are dealt to SCORE_BUCKETS ranges, so no task orders all scores of a
+    group; what lies in lower ranges is added from their totals.
+    """
+    by, s = list(by), F.col(score).cast("double")
+    # Rises with the score over all numbers, so equal scores share a range and order is kept.
+    place = F.floor(SCORE_BUCKETS / 2 * F.signum(s) * (1 - 1 / (1 + F.abs(s))))
+    positive = F.col(label).cast("long")
+    counts = scored.groupBy(*by, place.alias("__b"), s.alias("__s")).agg(
+        F.sum(positive).alias("pos"), F.sum(1 - positive).alias("neg"))
+    lower = Window.partitionBy(*by, "__b").orderBy("__s").rowsBetween(Window.unboundedPreceding, -1)
+    inside = counts.withColumn("below", F.coalesce(F.sum("neg").over(lower), F.lit(0)))
+    ranges = inside.groupBy(*by, "__b").agg(
+        F.sum(F.col("pos") * (F.col("below") + 0.5 * F.col("neg"))).alias("u"), F.sum("pos").alias("pos"),
+        F.sum("neg").alias("neg"))
+    before = Window.partitionBy(*(by or [F.lit(0)])).orderBy("__b").rowsBetween(Window.unboundedPreceding, -1)
+    ranges = ranges.withColumn("below", F.coalesce(F.sum("neg").over(before), F.lit(0)))
+    per = ranges.groupBy(*by).agg(F.sum(F.col("u") + F.col("pos") * F.col("below")).alias("u"),
                                   F.sum("pos").alias("P"), F.sum("neg").alias("N"))
     return per.where((F.col("P") > 0) & (F.col("N") > 0)).select(
         *by, (F.col("u") / (F.col("P") * F.col("N"))).alias("auc"))

@@ -15,7 +15,7 @@ from quarry.functions.columns import (AGE_BOUNDS, AGE_FALLBACK, SENTINELS, bucke
                                       digits_timestamp, missing_indicator, null_outside,
                                       null_sentinel, weekday_monday0)
 from quarry.operators import features, profile, sampling
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_tables
 
 STRING_COLS = ["id", "gender", "signup_method", "language", "affiliate_channel", "affiliate_provider",
                "first_affiliate_tracked", "signup_app", "first_device_type", "first_browser",
@@ -49,24 +49,25 @@ def ingest_accounts(raw: DataFrame) -> DataFrame:
         s["signup_app"], s["first_device_type"], s["first_browser"], s["country_destination"])
 
 
-def account_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+def typed_accounts(spark: SparkSession, data_dir: str) -> DataFrame:
     return ingest_accounts(read_table(spark, data_dir, "accounts"))
 
 
-def write_account_table(spark: SparkSession, data_dir: str, out_path: str) -> dict:
-    """Write the typed account table as parquet; report rows and how many
+def ingested_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the typed ``accounts``, and a ``report`` with their number and how many
     first-activity values did not parse."""
-    raw = read_table(spark, data_dir, "accounts")
-    typed = ingest_accounts(raw)
-    typed.write.mode("overwrite").parquet(out_path)
-    written = spark.read.parquet(out_path)
-    stats = written.agg(F.count(F.lit(1)).alias("rows"),
-                        F.count_if(F.col("first_active").isNull()).alias("bad_first_active")).collect()[0]
-    return {"rows": stats["rows"], "unparseable_first_active": stats["bad_first_active"]}
+    accounts = write_tables(spark, "accounts", accounts=typed_accounts(spark, data_dir))["accounts"]
+    report = accounts.agg(F.count(F.lit(1)).alias("rows"),
+                          F.count_if(F.col("first_active").isNull()).alias("unparseable_first_active"))
+    return {"accounts": accounts} | write_tables(spark, "accounts-report", report=report)
+
+
+def account_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingested_tables(spark, data_dir)["accounts"]
 
 
 def account_null_profile(spark: SparkSession, data_dir: str) -> DataFrame:
-    return profile.null_profile(account_ingest(spark, data_dir)).select("column", "non_null", "pct_missing")
+    return profile.null_profile(typed_accounts(spark, data_dir)).select("column", "non_null", "pct_missing")
 
 
 def account_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,7 +79,7 @@ def account_level_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def booking_lag_percentiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    lags = account_ingest(spark, data_dir).select("book_lag")
+    lags = typed_accounts(spark, data_dir).select("book_lag")
     return profile.percentiles(lags, "book_lag", LAG_PROBS).select(
         "prob", F.col("value").alias("lag_days"), "n")
 
@@ -120,7 +121,7 @@ def model_levels(typed: DataFrame, min_pct: float = RARE_PCT) -> DataFrame:
 
 
 def account_model_levels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return model_levels(account_ingest(spark, data_dir))
+    return model_levels(typed_accounts(spark, data_dir))
 
 
 def label_conversions(typed: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str = CUTOFF) -> DataFrame:
@@ -132,7 +133,7 @@ def label_conversions(typed: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str
 
 
 def conversion_labels(spark: SparkSession, data_dir: str) -> DataFrame:
-    return label_conversions(account_ingest(spark, data_dir))
+    return label_conversions(typed_accounts(spark, data_dir))
 
 
 def conversion_class_weights(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -153,7 +154,7 @@ MODEL_CATEGORICALS = ["age_interv"] + MODEL_LEVEL_COLS
 
 def model_table_parts(spark: SparkSession, data_dir: str, seed=SPLIT_SEED):
     """Labelled level table with the split flag: one row per labelled account."""
-    typed = account_ingest(spark, data_dir)
+    typed = typed_accounts(spark, data_dir)
     levels = model_levels(typed)
     labels = label_conversions(typed).select("id", "book")
     split = sampling.train_test_split(labels, "id", TEST_SIZE, seed, stratify="book")
@@ -171,16 +172,11 @@ def encode_model_table(levels_df: DataFrame, fit_on: DataFrame | None = None) ->
 
 
 def conversion_model_table(spark: SparkSession, data_dir: str) -> DataFrame:
-    """One indicator column per feature level plus the label and split flag;
-    levels are learned on the training rows only."""
+    """One indicator column per feature level plus the label and split flag,
+    written as the model table; levels are learned on the training rows only."""
     parts = model_table_parts(spark, data_dir)
     table, _ = encode_model_table(parts, fit_on=parts.where(~F.col("is_test")))
-    return table
-
-
-def write_model_table(spark: SparkSession, data_dir: str, out_path: str) -> str:
-    conversion_model_table(spark, data_dir).write.mode("overwrite").parquet(out_path)
-    return out_path
+    return write_tables(spark, "conversion", model_table=table)["model_table"]
 
 
 # ---------------------------------------------------------------------------
@@ -291,7 +287,7 @@ SELECT book, n, max(n) OVER () / n AS weight FROM c
 def conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of accounts converting within the horizon, by sign-up year and
     affiliate channel (rare channels collapsed): the headline conversion report."""
-    typed = account_ingest(spark, data_dir)
+    typed = typed_accounts(spark, data_dir)
     levels = model_levels(typed).select("id", "dac_year", "affiliate_channel")
     labels = label_conversions(typed).select("id", "book")
     return (levels.join(labels, "id")

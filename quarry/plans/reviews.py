@@ -16,7 +16,7 @@ from quarry.functions.columns import month_day_year_date
 from quarry.operators import profile, sampling
 from quarry.session import scratch_path
 from quarry.sources import records, versioned
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_tables
 
 AFTER = "2012-01-01"
 RATING_COLS = ["reviewer_id", "asin", "overall", "review_date"]
@@ -40,21 +40,26 @@ def extract_reviews(raw: DataFrame, after: str = AFTER) -> DataFrame:
             .select(*RATING_COLS))
 
 
-def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+def recent_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     return extract_reviews(read_table(spark, data_dir, "reviews"))
 
 
-def write_review_extract(spark: SparkSession, data_dir: str, out_path: str) -> dict:
-    """Write the extract ordered by asin then review_date (range-partitioned
-    sort, so files are ordered too) and count dates that did not parse."""
-    raw = read_table(spark, data_dir, "reviews")
-    bad = parse_review_dates(raw.select("review_time")).where(F.col("review_date").isNull()).count()
-    extract_reviews(raw).orderBy("asin", "review_date").write.mode("overwrite").parquet(out_path)
-    return {"rows": spark.read.parquet(out_path).count(), "unparseable_dates": bad}
+def extract_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the ``extract``, ordered by asin then review_date (a range-partitioned
+    sort, so files are in order too), and a ``report`` with the number of dates
+    that did not parse."""
+    dates = parse_review_dates(read_table(spark, data_dir, "reviews").select("review_time"))
+    report = dates.agg(F.count_if(F.col("review_date").isNull()).alias("unparseable_dates"))
+    return write_tables(spark, "reviews", extract=recent_reviews(spark, data_dir).orderBy("asin", "review_date"),
+                        report=report)
+
+
+def review_extract(spark: SparkSession, data_dir: str) -> DataFrame:
+    return extract_tables(spark, data_dir)["extract"]
 
 
 def review_distinct_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return review_extract(spark, data_dir).distinct()
+    return recent_reviews(spark, data_dir).distinct()
 
 
 def rating_distribution(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -188,39 +193,35 @@ def item_metadata(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFr
     return records.distinct_by_key(good), bad
 
 
-def item_metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    return item_metadata(spark, data_dir)[0]
+def item_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the ``items``, and the ``quarantine`` of lines that hold none."""
+    items, rejected = item_metadata(spark, data_dir)
+    return write_tables(spark, "items", items=items, quarantine=rejected)
 
 
-def write_item_table(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str) -> dict:
-    items, bad = item_metadata(spark, data_dir)
-    items.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return {"items": spark.read.parquet(out_path).count(), "quarantined": spark.read.parquet(quarantine_path).count()}
+def item_metadata_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    return item_tables(spark, data_dir)["items"]
 
 
-def join_metadata(facts: DataFrame, meta: DataFrame, on: str = "asin", how: str = "full") -> DataFrame:
-    """Equi-join of facts and item metadata (full outer by default); null keys
-    never match."""
-    return facts.join(meta, on, how)
+def join_metadata(facts: DataFrame, meta: DataFrame, on: str = "asin") -> DataFrame:
+    """All facts with their item's metadata, and the items without facts; null
+    keys never match. A left join and an anti join say the same as a full join,
+    but an item with very many facts can be split in them."""
+    return facts.join(meta, on, "left").unionByName(meta.join(facts.select(on).distinct(), on, "left_anti"),
+                                                    allowMissingColumns=True)
 
 
-def prepare_reviews_table(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    items, bad = item_metadata(spark, data_dir)
-    joined = join_metadata(review_extract(spark, data_dir), items.drop("categories"))
-    return joined.select("asin", "reviewer_id", "overall", "review_date", "title", "description",
-                         "price", "brand"), bad
+def prepared_tables(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """Write the joined ``analysis`` table, and the ``quarantine`` of rejected
+    metadata lines."""
+    items, rejected = item_metadata(spark, data_dir)
+    joined = join_metadata(recent_reviews(spark, data_dir), items.drop("categories"))
+    return write_tables(spark, "prepared-reviews", quarantine=rejected, analysis=joined.select(
+        "asin", "reviewer_id", "overall", "review_date", "title", "description", "price", "brand"))
 
 
 def prepare_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    return prepare_reviews_table(spark, data_dir)[0]
-
-
-def write_prepared_reviews(spark: SparkSession, data_dir: str, out_path: str, quarantine_path: str) -> dict:
-    joined, bad = prepare_reviews_table(spark, data_dir)
-    joined.write.mode("overwrite").parquet(out_path)
-    bad.write.mode("overwrite").parquet(quarantine_path)
-    return {"rows": spark.read.parquet(out_path).count(), "quarantined": spark.read.parquet(quarantine_path).count()}
+    return prepared_tables(spark, data_dir)["analysis"]
 
 
 # ---------------------------------------------------------------------------

@@ -6,6 +6,8 @@ import os
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quarry.session import scratch_path
+
 
 def table_path(data_dir: str, name: str) -> str:
     return os.path.join(data_dir, f"{name}.parquet")
@@ -31,3 +33,12 @@ def read_csv(spark: SparkSession, path: str, schema=None, header: bool = True,
     else:
         reader = reader.option("inferSchema", True)
     return reader.csv(path)
+
+
+def write_tables(spark: SparkSession, job: str, **tables: DataFrame) -> dict[str, DataFrame]:
+    """Write the tables that a job makes, each by its name, into a new folder of
+    the shared storage, and return them as read from there."""
+    folder = scratch_path(spark, job)
+    for name, table in tables.items():
+        table.write.parquet(table_path(folder, name))
+    return {name: read_table(spark, folder, name) for name in tables}
