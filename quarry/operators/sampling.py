@@ -113,6 +113,14 @@ def assign_folds(df: DataFrame, id_col: str, k: int, seed, stratify: str | None
     return ranked.withColumn(name, ((F.col("__rank") - 1) % k).cast("int")).drop("__h", "__rank")
 
 
+def sample_fraction(df: DataFrame, fraction: float, keys: Sequence[str], seed) -> DataFrame:
+    """Exactly ``fraction`` of the rows, to the nearest whole number, each with the
+    same chance. The rows drawn depend only on the seed and on their ``keys``."""
+    drawn = math.floor(fraction * df.count() + 0.5)
+    hashed = df.withColumn("__h", seeded_hash(seed, *[F.col(k).cast("string") for k in keys]))
+    return hashed_rank(hashed, "__h", list(keys)).where(F.col("__rank") <= drawn).drop("__h", "__rank")
+
+
 def mask_pairs(df: DataFrame, keys: Sequence[str], pct: float, seed, name: str = "held_out") -> DataFrame:
     """Flag exactly ``ceil(pct * rows)`` rows, chosen uniformly by the seeded hash
     of ``keys``."""

@@ -14,7 +14,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics, pairs, reduce
+from quarry.operators import metrics, pairs, reduce, sampling
 from quarry.session import scratch_path
 from quarry.sources.tables import read_table
 
@@ -27,12 +27,19 @@ PCA_SCORES = 10
 RECON_KS = [1, 2, 3, 4] + list(range(5, 33, 3))
 KNN_K = 5
 TEST_EVERY = 5
+SAMPLE_FRACTION, SAMPLE_SEED = 0.1, 29
 
 
 def distinct_cells(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "terrain").select("cell_id", *FEATURES, "cover_type").distinct()
 
 
+def terrain_fraction_sample(spark: SparkSession, data_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
+    """A random tenth of the cells with their raw features, for trying out clusterings."""
+    cells = distinct_cells(spark, data_dir).select("cell_id", F.array(*FEATURES).alias("features"), "cover_type")
+    return sampling.sample_fraction(cells, SAMPLE_FRACTION, ["cell_id"], seed)
+
+
 def cover_binary_label(spark: SparkSession, data_dir: str) -> DataFrame:
     cells = read_table(spark, data_dir, "terrain").select("cell_id", "cover_type").distinct()
     return cells.select("cell_id", "cover_type",
