@@ -193,15 +193,15 @@ def test_value_iteration_matches_numpy(spark, small_dir):
         assert math.isclose(got[s].value, val, abs_tol=1e-9)
 
 
-def test_distributed_sweeps_match_in_task_sweeps(spark, small_dir, monkeypatch):
+def test_joined_sweeps_match_sent_values(spark, small_dir, monkeypatch):
     model = spark.read.parquet(os.path.join(small_dir, "transitions.parquet")).select(
         "state", "action", "prob", "next_state", "reward", "done")
-    local = decision.iterate_values(model, 0.9, 1e-6, 40)
-    monkeypatch.setattr(decision, "LOCAL_SOLVE_ROWS", -1)
-    dist = decision.iterate_values(model, 0.9, 1e-6, 40, chunk=8)
-    assert (local.sweeps, local.converged) == (dist.sweeps, dist.converged)
-    a = {r.state: r.value for r in local.values.collect()}
-    b = {r.state: r.value for r in dist.values.collect()}
+    sent = decision.iterate_values(model, 0.9, 1e-6, 8)
+    monkeypatch.setattr(decision, "MAX_PAIRS", -1)
+    joined = decision.iterate_values(model, 0.9, 1e-6, 8, chunk=4)
+    assert (sent.sweeps, sent.converged) == (joined.sweeps, joined.converged)
+    a = {r.state: r.value for r in sent.values.collect()}
+    b = {r.state: r.value for r in joined.values.collect()}
     assert a.keys() == b.keys() and all(math.isclose(a[s], b[s], abs_tol=1e-9) for s in a)
 
 
@@ -215,6 +215,22 @@ def test_policy_iteration_reaches_value_iteration(spark, small_dir):
         assert math.isclose(r.value, vi[s].value, abs_tol=1e-3)
 
 
+def test_batch_q_learning_hand_case(spark, monkeypatch):
+    # From state 0, action 0 leads to state 1 twice and back once; state 1 ends with reward 1.
+    log = spark.createDataFrame(
+        [(1, 0, 0, 0, 1, 0.0, False), (2, 0, 0, 0, 1, 0.0, False), (3, 0, 0, 0, 0, 3.0, False),
+         (1, 1, 1, 5, 2, 1.0, True), (1, 1, 1, 5, 2, 1.0, True), (4, 0, 0, 0, 1, None, False)],
+        "episode_id long, t int, state int, action int, next_state int, reward double, done boolean")
+    # Sweep 1: errors 1 and 1, q 0.5 and 0.5. Sweep 2: targets 1 + 0.5 and 1.
+    want = {(0, 0): (1.0, 3, 1.0), (1, 5): (0.75, 1, 0.5)}
+    for limit in (decision.MAX_PAIRS, -1):
+        monkeypatch.setattr(decision, "MAX_PAIRS", limit)
+        got = {(r.state, r.action): (r.q, r.n, r.last_error)
+               for r in decision.batch_q_learning(log, sweeps=2).collect()}
+        assert got.keys() == want.keys()
+        assert all(np.allclose(got[k], want[k]) for k in want)
+
+
 def test_boltzmann_shift_invariant(spark):
     q = spark.createDataFrame([(0, 0, 1.0), (0, 1, 2.0), (1, 0, 5.0)], "state int, action int, q double")
     shifted = q.withColumn("q", F.col("q") + F.when(F.col("state") == 0, 100.0).otherwise(-3.0))
