@@ -24,6 +24,15 @@ def filing_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return docs.select("doc_id", F.size(ascii_words("text")).cast("bigint").alias("n_tokens"))
 
 
+def read_documents(spark: SparkSession, folder: str) -> DataFrame:
+    """The text files of a folder as documents, each whole and unchanged, with its
+    number of words; a file is named by its number."""
+    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
+    return files.select(F.regexp_extract("path", r"([0-9]+)[.]txt$", 1).cast("bigint").alias("doc_id"),
+                        F.decode("content", "UTF-8").alias("text")).withColumn(
+        "n_tokens", F.size(ascii_words("text")).cast("bigint"))
+
+
 def score_filings(filings: DataFrame, lexicon: DataFrame) -> DataFrame:
     size = text.clean_lexicon(lexicon).count()
     return text.lexicon_sentiment(filings, lexicon, "doc_id", "text", carry=("company", "fiscal_year"),

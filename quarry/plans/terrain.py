@@ -14,9 +14,9 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.operators import metrics, pairs, reduce, sampling
+from quarry.operators import metrics, pairs, reduce, sampling, selection
 from quarry.session import scratch_path
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, write_tables
 
 MEASUREMENTS = ["elevation", "aspect", "slope", "horizontal_distance_to_hydrology",
                 "vertical_distance_to_hydrology", "horizontal_distance_to_roadways", "hillshade_9am",
@@ -217,8 +217,7 @@ FA_FACTORS = 10
 
 
 def terrain_factor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Loadings and noise variance per feature, with posterior factor scores
-    available through :func:`terrain_factor_scores`."""
+    """Loadings and noise variance per feature."""
     std = terrain_standardized(spark, data_dir).cache()
     m = reduce.moments(std, "features", len(FEATURES))
     fa = reduce.fit_factor_analysis(m, FA_FACTORS)
@@ -226,39 +225,70 @@ def terrain_factor_analysis(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.createDataFrame(rows, "feature string, loadings array<double>, noise double")
 
 
+SCORE_FACTORS, SCORE_ROUNDS = len(FEATURES), 5
+
+
 def terrain_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Expected factors of each cell under a factor model with as many factors as
+    features, those of largest variance first; factors that explain nothing are 0."""
     std = terrain_standardized(spark, data_dir).cache()
-    fa = reduce.fit_factor_analysis(reduce.moments(std, "features", len(FEATURES)), FA_FACTORS)
-    return std.select("cell_id", reduce.factor_scores("features", fa).alias("factors"), "cover_type")
+    m = reduce.moments(std, "features", len(FEATURES))
+    weights = reduce.factor_weights(reduce.fit_factor_analysis(m, SCORE_FACTORS, max_iter=SCORE_ROUNDS))
+    variance = np.diag(weights.T @ m.cov_pop @ weights)
+    weights = np.where(variance > 1e-9, weights, 0.0)[:, np.argsort(-variance, kind="stable")]
+    return std.select("cell_id", reduce.project_batches("features", weights, m.mean).alias("scores"))
 
 
-ICA_COMPONENTS = 10
+def independent_components(spark: SparkSession, data_dir: str):
+    """Standardized cells, their mean, and the feature weights and kurtosis of their
+    independent components: one for each direction in which the features vary, most
+    peaked weights first, the largest weight of each positive."""
+    std, m, model = pca_parts(spark, data_dir)
+    k = reduce.varying_directions(model)
+    white = reduce.whitening(model, k)
+    scores = std.select(reduce.project_batches("features", white, m.mean).alias("z"))
+    weights = reduce.fit_ica(scores, "z", k, seed=0) @ white.T
+    weights *= np.sign(weights[np.arange(k), np.abs(weights).argmax(axis=1)])[:, None]
+    kurtosis = np.array([reduce.excess_kurtosis_corrected(w) for w in weights])
+    order = np.argsort(-kurtosis, kind="stable")
+    return std, m.mean, weights[order], kurtosis[order]
 
 
-def ica_parts(spark: SparkSession, data_dir: str):
-    std, m, model = pca_parts(spark, data_dir)
-    white = std.select("cell_id", reduce.whitened_scores("features", model, ICA_COMPONENTS).alias("z"),
-                       "cover_type").cache()
-    w = reduce.fit_ica(white, "z", ICA_COMPONENTS, seed=0)
-    # mixing weights in feature space, for ranking by kurtosis of the weights
-    sd = np.sqrt(np.where(model.variance[:ICA_COMPONENTS] > 0, model.variance[:ICA_COMPONENTS], 1.0))
-    unmix = (w @ (model.components[:, :ICA_COMPONENTS] / sd).T)   # k x d
-    kurt = [reduce.excess_kurtosis_corrected(unmix[j]) for j in range(ICA_COMPONENTS)]
-    order = sorted(range(ICA_COMPONENTS), key=lambda j: (-(kurt[j] if kurt[j] == kurt[j] else -1e300), j))
-    return white, w, unmix, kurt, order
+def component_table(spark: SparkSession, weights: np.ndarray, kurtosis: np.ndarray) -> DataFrame:
+    return spark.createDataFrame([(i + 1, float(x), w.tolist()) for i, (x, w) in enumerate(zip(kurtosis, weights))],
+                                 "rank int, kurtosis double, weights array<double>")
 
 
 def terrain_ica_components(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Independent components ranked by falling bias-corrected excess kurtosis
-    of their feature weights: rank, kurtosis and weights."""
-    _, _, unmix, kurt, order = ica_parts(spark, data_dir)
-    rows = [(r + 1, float(kurt[j]), [float(x) for x in unmix[j]]) for r, j in enumerate(order)]
-    return spark.createDataFrame(rows, "rank int, kurtosis double, weights array<double>")
+    """Feature weights of the independent components, by falling kurtosis."""
+    _, _, weights, kurtosis = independent_components(spark, data_dir)
+    return component_table(spark, weights, kurtosis)
 
 
 def terrain_ica_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    white, w, _, _, order = ica_parts(spark, data_dir)
-    return white.select("cell_id", reduce.project("z", w[order].T).alias("scores"), "cover_type")
+    """Independent components of each cell. The table of their weights and kurtosis is
+    written beside."""
+    std, mean, weights, kurtosis = independent_components(spark, data_dir)
+    write_tables(spark, "terrain_components", components=component_table(spark, weights, kurtosis))
+    return std.select("cell_id", reduce.project_batches("features", weights.T, mean).alias("scores"))
+
+
+RECON_ROUNDS = 20
+
+
+def ica_reconstruction_error(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Error of rebuilding the cells from k independent components. They only turn the
+    k leading principal directions, so a few rounds of fitting are enough."""
+    std, m, model = pca_parts(spark, data_dir)
+
+    def error(k: int) -> tuple[int, float]:
+        width = min(k, reduce.varying_directions(model))
+        white = reduce.whitening(model, width)
+        scores = std.select(reduce.project_batches("features", white, m.mean).alias("z"))
+        unmix = reduce.fit_ica(scores, "z", width, seed=0, max_iter=RECON_ROUNDS) @ white.T
+        return k, reduce.rebuilding_error(m, np.linalg.pinv(unmix) @ unmix)
+
+    return spark.createDataFrame(selection.run_parallel(error, RECON_KS), "k int, error double")
 
 
 # ---------------------------------------------------------------------------
