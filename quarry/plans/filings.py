@@ -27,10 +27,10 @@ def filing_word_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 def read_documents(spark: SparkSession, folder: str) -> DataFrame:
     """The text files of a folder as documents, each whole and unchanged, with its
     number of words; a file is named by its number."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(folder)
-    return files.select(F.regexp_extract("path", r"([0-9]+)[.]txt$", 1).cast("bigint").alias("doc_id"),
-                        F.decode("content", "UTF-8").alias("text")).withColumn(
-        "n_tokens", F.size(ascii_words("text")).cast("bigint"))
+    # Spark's file sources pass over empty files; this reader does not.
+    files = spark.createDataFrame(spark.sparkContext.wholeTextFiles(f"{folder}/*.txt"), "path string, text string")
+    return files.select(F.regexp_extract("path", r"([0-9]+)[.]txt$", 1).cast("bigint").alias("doc_id"), "text",
+                        F.size(ascii_words("text")).cast("bigint").alias("n_tokens"))
 
 
 def score_filings(filings: DataFrame, lexicon: DataFrame) -> DataFrame:
