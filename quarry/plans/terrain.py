@@ -233,10 +233,14 @@ def terrain_factor_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     features, those of largest variance first; factors that explain nothing are 0."""
     std = terrain_standardized(spark, data_dir).cache()
     m = reduce.moments(std, "features", len(FEATURES))
+    return std.select("cell_id", reduce.project_batches("features", factor_directions(m), m.mean).alias("scores"))
+
+
+def factor_directions(m: reduce.Moments) -> np.ndarray:
+    """Feature weights of the factors, one column each, by falling variance."""
     weights = reduce.factor_weights(reduce.fit_factor_analysis(m, SCORE_FACTORS, max_iter=SCORE_ROUNDS))
     variance = np.diag(weights.T @ m.cov_pop @ weights)
-    weights = np.where(variance > 1e-9, weights, 0.0)[:, np.argsort(-variance, kind="stable")]
-    return std.select("cell_id", reduce.project_batches("features", weights, m.mean).alias("scores"))
+    return np.where(variance > 1e-9, weights, 0.0)[:, np.argsort(-variance, kind="stable")]
 
 
 def independent_components(spark: SparkSession, data_dir: str):
