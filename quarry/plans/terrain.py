@@ -258,6 +258,22 @@ def independent_components(spark: SparkSession, data_dir: str):
     return std, m.mean, weights[order], kurtosis[order]
 
 
+PROJECTIONS = ["pca", "ica", "random", "factor"]
+
+
+def projections(spark: SparkSession, data_dir: str, width: int,
+                methods: list[str] = PROJECTIONS) -> tuple[DataFrame, dict[str, np.ndarray]]:
+    """Standardized cells, and for each method the feature weights of its ``width``
+    leading outputs, one column each. Independent components come by falling
+    kurtosis."""
+    std, m, model = pca_parts(spark, data_dir)
+    learn = {"pca": lambda: reduce.whitening(model, width),
+             "ica": lambda: independent_components(spark, data_dir)[2].T,
+             "random": lambda: reduce.sparse_projection_matrix(len(FEATURES), width, RP_SEED),
+             "factor": lambda: factor_directions(m)}
+    return std, {method: learn[method]()[:, :width] for method in methods}
+
+
 def component_table(spark: SparkSession, weights: np.ndarray, kurtosis: np.ndarray) -> DataFrame:
     return spark.createDataFrame([(i + 1, float(x), w.tolist()) for i, (x, w) in enumerate(zip(kurtosis, weights))],
                                  "rank int, kurtosis double, weights array<double>")
