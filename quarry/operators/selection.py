@@ -1,8 +1,7 @@
 """Model selection on Spark: fold fits, grouped scores, curves and feature
 elimination.
 
-Every fit is a distributed ``pyspark.ml`` fit over one cached, folded and
-right-sized input. Sweeps over settings and folds submit their fits from a few
+Every fit is a distributed ``pyspark.ml`` fit over one cached and folded input. Sweeps over settings and folds submit their fits from a few
 driver threads (each fit is itself a set of Spark jobs), and each thread
 scores its model right away: grouped aggregations reduce the predictions to
 confusion counts, per-score counts or log-loss sums, and only those numbers
@@ -42,28 +41,11 @@ def as_vectors(df: DataFrame, features: str = "features", out: str = "fv") -> Da
     return df.withColumn(out, array_to_vector(F.col(features)))
 
 
-# Rows per partition of a cached model input. Iterative fits run one job per
-# iteration, so a small input spread thin pays the task overhead many times;
-# a large input keeps one partition per this many rows.
-ROWS_PER_PARTITION = 50_000
-
-
-def right_sized(df: DataFrame, rows_per_partition: int = ROWS_PER_PARTITION) -> DataFrame:
-    """``df`` coalesced to about one partition per ``rows_per_partition`` rows
-    (never more partitions than it has), cached."""
-    df = df.cache()
-    n = df.count()
-    want = max(1, math.ceil(n / rows_per_partition))
-    if want < df.rdd.getNumPartitions():
-        df = df.coalesce(want).cache()
-    return df
-
-
 def folded(df: DataFrame, id_col: str, k: int, seed, stratify: str | None = None,
            fold_col: str = "fold") -> DataFrame:
     """Rows tagged with a stratified fold 0..k-1 (exact shares, hash order),
-    cached and right-sized because every fit of a sweep reads it."""
-    return right_sized(sampling.assign_folds(df, id_col, k, seed, stratify=stratify, name=fold_col))
+    cached because every fit of a sweep reads it."""
+    return sampling.assign_folds(df, id_col, k, seed, stratify=stratify, name=fold_col).cache()
 
 
 def fit_timed(estimator, data: DataFrame, params: dict | None = None):

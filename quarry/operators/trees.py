@@ -1,4 +1,4 @@
-"""Decision trees scored at every depth from one fit.
+"""Decision trees scored at every depth, or least gain of a split, from one fit.
 
 A Gini tree grown with maximum depth d is the depth-d truncation of the same
 tree grown deeper: growth is level by level, a node's split depends only on
@@ -11,7 +11,7 @@ batches, recording the prediction at each depth.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -38,14 +38,14 @@ def tree_nodes(model) -> DataFrame:
     nodes = nodes.select("treeID", "nodeData.*") if "nodeData" in nodes.columns else nodes.withColumn("treeID", F.lit(0))
     return nodes.select(F.col("treeID").alias("tree"), F.col("id").alias("node"), F.col("leftChild").alias("left"),
                         F.col("rightChild").alias("right"), F.col("split.featureIndex").alias("feature"),
-                        F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"), "prediction")
+                        F.get("split.leftCategoriesOrThreshold", F.lit(0)).alias("threshold"), "prediction", "gain")
 
 
 def flatten_trees(model) -> list[dict[str, np.ndarray]]:
     """For each tree of a model the arrays feature, threshold, left, right (-1 at
-    leaves) and prediction, node 0 the root."""
+    leaves), prediction and gain, node 0 the root."""
     nodes = tree_nodes(model).toPandas().fillna({"threshold": 0.0}).sort_values(["tree", "node"])
-    return [{c: own[c].to_numpy() for c in ("feature", "threshold", "left", "right", "prediction")}
+    return [{c: own[c].to_numpy() for c in ("feature", "threshold", "left", "right", "prediction", "gain")}
             for _, own in nodes.groupby("tree")]
 
 
@@ -69,11 +69,21 @@ def depth_predictions(x: np.ndarray, tree: dict, max_depth: int) -> np.ndarray:
     return out
 
 
-def depth_confusion(data: DataFrame, trees: Sequence[tuple], vec: str, label: str, fold_col: str,
-                    max_depth: int) -> DataFrame:
-    """Binary confusion counts (tp, fp, fn, n) per (fold, part, depth) for
-    ``trees = [(fold, flat_tree)]`` fitted without their fold. One pass over
-    the rows; each task emits its partial counts."""
+def gain_predictions(x: np.ndarray, tree: dict, gains: Sequence[float]) -> np.ndarray:
+    """(n x gains) predictions of the tree grown with each least gain of a split: rows
+    stop at the first node whose split gains less."""
+    out = np.empty((len(x), len(gains)))
+    for i, least in enumerate(gains):
+        out[:, i] = leaf_values(x, {**tree, "left": np.where(tree["gain"] >= least, tree["left"], -1)})
+    return out
+
+
+def truncated_confusion(data: DataFrame, trees: Sequence[tuple], vec: str, label: str, fold_col: str,
+                        predict: Callable, name: str, settings: Sequence) -> DataFrame:
+    """Binary confusion counts (tp, fp, fn, n) per fold, part and setting (column
+    ``name``) for ``trees = [(fold, flat_tree)]`` fitted without their fold.
+    ``predict(x, tree)`` gives a column of predictions for each setting. One pass
+    over the rows; each task emits its partial counts."""
     trees = list(trees)
 
     def fn(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -85,7 +95,7 @@ def depth_confusion(data: DataFrame, trees: Sequence[tuple], vec: str, label: st
             y = pdf[label].to_numpy().astype(np.float64) == 1.0
             folds = pdf[fold_col].to_numpy()
             for f, tree in trees:
-                pred = depth_predictions(x, tree, max_depth) == 1.0
+                pred = predict(x, tree) == 1.0
                 for part, mask in (("valid", folds == f), ("train", folds != f)):
                     if not mask.any():
                         continue
@@ -93,19 +103,18 @@ def depth_confusion(data: DataFrame, trees: Sequence[tuple], vec: str, label: st
                     tp = (p & t).sum(axis=0)
                     fp = (p & ~t).sum(axis=0)
                     fn_ = (~p & t).sum(axis=0)
-                    for depth in range(max_depth):
-                        key = (f, part, depth + 1)
-                        a = acc.setdefault(key, [0, 0, 0, 0])
-                        a[0] += int(tp[depth]); a[1] += int(fp[depth]); a[2] += int(fn_[depth])
+                    for i, setting in enumerate(settings):
+                        a = acc.setdefault((f, part, setting), [0, 0, 0, 0])
+                        a[0] += int(tp[i]); a[1] += int(fp[i]); a[2] += int(fn_[i])
                         a[3] += int(mask.sum())
         if acc:
             yield pd.DataFrame([(k[0], k[1], k[2], *v) for k, v in acc.items()],
-                               columns=["fold", "part", "depth", "tp", "fp", "fn", "n"])
+                               columns=["fold", "part", name, "tp", "fp", "fn", "n"])
 
-    schema = "fold int, part string, depth int, tp long, fp long, fn long, n long"
+    schema = f"fold int, part string, {name} double, tp long, fp long, fn long, n long"
     parts = data.select(vec, label, fold_col).mapInPandas(fn, schema)
-    return parts.groupBy("fold", "part", "depth").sum("tp", "fp", "fn", "n").toDF(
-        "fold", "part", "depth", "tp", "fp", "fn", "n")
+    return parts.groupBy("fold", "part", name).sum("tp", "fp", "fn", "n").toDF(
+        "fold", "part", name, "tp", "fp", "fn", "n")
 
 
 def leaf_values(x: np.ndarray, tree: dict) -> np.ndarray:

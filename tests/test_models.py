@@ -44,6 +44,10 @@ def test_tree_truncation_equals_shallow_fits(spark):
         shallow = cover.gini_tree(depth).fit(data)
         direct = np.array([r["prediction"] for r in shallow.transform(data).orderBy("id").collect()])
         assert (direct == by_depth[:, depth - 1]).all(), depth
+    gains = [0.0, 0.01, 0.03, 0.1]
+    for gain, cut in zip(gains, trees.gain_predictions(x, flat, gains).T):
+        direct = cover.gini_tree(8, min_gain=gain).fit(data).transform(data).orderBy("id").collect()
+        assert (np.array([r["prediction"] for r in direct]) == cut).all(), gain
 
 
 def test_mixture_recovers_blobs_and_likelihood(spark):
