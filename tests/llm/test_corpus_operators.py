@@ -180,6 +180,34 @@ def test_near_duplicates_find_all_links(spark):
     assert near_duplicates.keep_one_of_each(docs).count() == len(set(got.values()))
 
 
+def edited_copies(rng, copies, words=150, edits=2):
+    """A made-up text in the middle of copies that each have edits of their own."""
+    base = [f"w{n}" for n in range(words)]
+    texts = []
+    for n in range(copies):
+        copy = list(base)
+        for at in rng.choice(words // 10, edits, replace=False):
+            copy[at * 10 + 5] = f"edit{n}at{at}"
+        texts.append(" ".join(copy))
+    return [*texts[:copies // 2], " ".join(base), *texts[copies // 2:]]
+
+
+def test_copies_unlike_each_other_are_linked_by_their_original(spark):
+    docs = spark.createDataFrame(list(enumerate(edited_copies(np.random.default_rng(8), 200))), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()} == {0}
+
+
+def test_classes_linked_by_their_edges_are_one(spark):
+    # Made-up texts, each the one before it with three more words changed: only those close by are alike.
+    chain, text = [], [f"w{n}" for n in range(200)]
+    for n in range(12):
+        chain.append(" ".join(text))
+        for at in (0, 66, 132):
+            text[at + 5 * n] = f"edit{n}at{at}"
+    docs = spark.createDataFrame(list(enumerate(chain)), "doc_id long, text string")
+    assert {r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()} == {0}
+
+
 def test_draws_agree_as_often_as_documents_are_alike():
     rng = np.random.default_rng(1)
     agree = []
