@@ -208,6 +208,16 @@ def test_classes_linked_by_their_edges_are_one(spark):
     assert {r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()} == {0}
 
 
+def test_one_row_of_each_class_is_kept_whatever_its_id(spark):
+    rows = [(None, "a text of its own"), (None, "and one more text"), (1, "twice delivered"), (1, "twice delivered"),
+            (2, "Twice, delivered!"), (None, "twice delivered"), (3, "last of all")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    kept = near_duplicates.keep_one_of_each(docs)
+    assert kept.columns == docs.columns
+    assert sorted((r.doc_id or 0, r.text) for r in kept.collect()) == [
+        (0, "a text of its own"), (0, "and one more text"), (1, "twice delivered"), (3, "last of all")]
+
+
 def test_draws_agree_as_often_as_documents_are_alike():
     rng = np.random.default_rng(1)
     agree = []
