@@ -32,7 +32,12 @@ ACCESS = re.compile(r"AKIA[A-Z0-9]{16,}")
 HEX = re.compile(r"[0-9a-f]{24,}")
 HEX_RUN = re.compile(r"[0-9A-Fa-f]{64,}")
 ENCODED_RUN = re.compile(r"[A-Za-z0-9+/_-]{40,}={0,2}")
-ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----([A-Za-z0-9+/=\s]+)-----END [A-Z ]*PRIVATE KEY-----")
+ARMOUR = re.compile(r"-----BEGIN [A-Z ]*PRIVATE KEY-----((?:[^-]|-(?!----))++)-----END [A-Z ]*PRIVATE KEY-----")
+# Line ends, slashes and equals signs as JSON and environment files write them.
+ESCAPED = re.compile(r"\\+(?:([nrt])|u003[dD]|(?=[/\s]))")
+ARMOUR_HEADER = re.compile(r"""[A-Za-z][A-Za-z-]*:\x20*(?:"[^"\n]*"|\S+)""")
+# Object identifiers of encryption by password, as in encrypted keys.
+PASSWORD_ENCRYPTION = (bytes.fromhex("2a864886f70d0105"), bytes.fromhex("2a864886f70d010c01"))
 SIGNED_TOKEN = re.compile(r"(?<![A-Za-z0-9_-])(eyJ[A-Za-z0-9_-]+)\.([A-Za-z0-9_-]+)\.[A-Za-z0-9_-]*")
 
 SPAN_FIELDS = "secrets array<struct<kind:string,start:int,end:int>>"
@@ -71,7 +76,8 @@ def der_items(data: bytes) -> list[tuple[int, bytes]] | None:
 def is_private_key(data: bytes | None) -> bool:
     """Whether bytes are a private key: an OpenSSH key file, or one DER sequence
     that begins with a version and holds either the integers of a key or an
-    algorithm with the wrapped key."""
+    algorithm with the wrapped key, or that holds a password encryption and the
+    encrypted key."""
     if not data:
         return False
     magic = b"openssh-key-v1\0"
@@ -86,6 +92,9 @@ def is_private_key(data: bytes | None) -> bool:
     if not outer or len(outer) != 1:
         return False
     fields = der_items(outer[0][1])
+    if fields and [tag for tag, _ in fields] == [0x30, 0x04]:
+        algorithm = der_items(fields[0][1])
+        return bool(algorithm) and algorithm[0][0] == 0x06 and algorithm[0][1].startswith(PASSWORD_ENCRYPTION)
     if not fields or len(fields) < 3 or fields[0][0] != 0x02 or fields[0][1] not in (b"\0", b"\1"):
         return False
     if all(tag == 0x02 for tag, _ in fields):
@@ -96,6 +105,17 @@ def is_private_key(data: bytes | None) -> bool:
     return bool(algorithm) and algorithm[0][0] == 0x06 and fields[2][0] == 0x04
 
 
+def is_armoured_key(body: str) -> bool:
+    """Whether the text between the BEGIN and END lines of a private key is one. A
+    key encrypted as its header lines say has no structure but whole cipher blocks."""
+    body = ESCAPED.sub(lambda m: "\n" if m[1] else "", body)
+    headers = ARMOUR_HEADER.findall(body)
+    data = decode_base64(ARMOUR_HEADER.sub("", body))
+    if any(h.startswith("DEK-Info:") for h in headers):
+        return bool(data) and len(data) % 8 == 0
+    return is_private_key(data)
+
+
 def is_token_header(text: str) -> bool:
     """Whether base64 text is the JSON header of a signed token."""
     try:
@@ -121,7 +141,7 @@ def find_secrets(text: str) -> list[tuple[str, int, int]]:
         if len(m[0]) % 2 == 0 and is_private_key(bytes.fromhex(m[0])):
             keys.add(m.span())
     if "-----BEGIN" in text:
-        keys |= {m.span() for m in ARMOUR.finditer(text) if is_private_key(decode_base64(m[1]))}
+        keys |= {m.span() for m in ARMOUR.finditer(text) if is_armoured_key(m[1])}
     found += [("private_key", *span) for span in keys]
     if "eyJ" in text:
         found += [("signed_token", *m.span()) for m in SIGNED_TOKEN.finditer(text) if is_token_header(m[1])]

@@ -79,6 +79,24 @@ def test_secrets_are_confirmed_by_structure():
     assert secret_scan.mask_secrets("a token=abcdef01 b") == "a [secret] b"
 
 
+def test_private_keys_are_found_in_all_written_forms():
+    # Invented numbers and bytes, no real keys.
+    key = der(0x30, der(2, b"\0") + b"".join(der(2, bytes([7 + n]) * 40) for n in range(8)))
+    wrapped = lambda oid: der(0x30, der(0x30, der(6, bytes.fromhex(oid)) + der(0x30, b"")) + der(4, b"x" * 160))
+
+    def armoured(data, name="RSA PRIVATE KEY", headers=""):
+        return f"-----BEGIN {name}-----\n{headers}{base64.encodebytes(data).decode()}-----END {name}-----"
+
+    headers = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,00112233445566778899AABB\n\n"
+    forms = [armoured(key), json.dumps(armoured(key))[1:-1], json.dumps(armoured(key))[1:-1].replace("/", "\\/"),
+             armoured(bytes(range(160)), headers=headers), json.dumps(armoured(bytes(range(160)), headers=headers))[1:-1],
+             armoured(wrapped("2a864886f70d01050d"), "ENCRYPTED PRIVATE KEY")]
+    for form in forms:
+        assert secret_scan.mask_secrets(f"é {form} b") == "é [secret] b", form
+    for other in (armoured(key[:-3]), armoured(bytes(range(157)), headers=headers), armoured(wrapped("608648016503040201"))):
+        assert "private_key" not in [k for k, _, _ in secret_scan.find_secrets(other)]
+
+
 def test_secret_scan_of_odd_rows(spark):
     docs = odd_documents(spark)
     found = secret_scan.scan_secrets(docs).where(F.size("secrets") > 0).collect()
