@@ -155,8 +155,11 @@ def read_page(source: str) -> Page:
 
 
 def best_container(page: Page) -> int:
-    """The smallest container that holds most of the page's prose: text outside
-    links counts, text in links counts against."""
+    """The container of the page's article. The smallest one that holds most of the
+    prose is looked for first: text outside links counts, text in links counts
+    against. Headlines, leads and text around a list often stand beside it, so the
+    outermost container around it with prose of its own is taken, but none
+    outside an article or main element."""
     score = [0] * len(page.paths)
     for container, text, linked in page.blocks:
         score[container] += len(text) - 2 * linked
@@ -167,8 +170,20 @@ def best_container(page: Page) -> int:
         inside = [c for c in range(n + 1, len(score)) if page.parents[c] == n]
         n = max(inside, key=lambda c: (score[c], -c), default=0)
         if not n or score[n] <= 0 or score[n] < MOST * score[best]:
-            return best
+            break
         best = n
+    with_prose = {container for container, text, linked in page.blocks if len(text) > 2 * linked}
+    n = best
+    while n and not is_article(page, n):
+        n = page.parents[n]
+        if n in with_prose or (is_article(page, n) and score[n] > score[best]):
+            best = n
+    return best
+
+
+def is_article(page: Page, n: int) -> bool:
+    """Whether a container is an article or main element."""
+    return n > 0 and page.paths[n][len(page.paths[page.parents[n]]) + 1:].split(".")[0] in ("article", "main")
 
 
 def voted_path(source: str) -> str:

@@ -162,6 +162,18 @@ def test_page_text_leaves_out_what_surrounds_the_article(spark):
     assert got[3] == "Short" and got[4] == got[5] == "" and got[6] == "plain < text <"
 
 
+def test_page_text_keeps_what_stands_beside_the_largest_part():
+    def text(body):
+        source = f"<html><body><nav>Menu</nav>{body}<div class='box'><p>Other</p></div></body></html>"
+        return page_text.text_at(source, page_text.voted_path(source)).split("\n\n")
+
+    long = "word " * 80 + "end"
+    assert text(f"<article><h1>Head</h1><p>Lead</p><div class='body'><p>{long}</p></div></article>") == ["Head", "Lead", long]
+    assert text(f"<article><div><h1>Head</h1></div><div class='body'><p>{long}</p></div></article>") == ["Head", long]
+    assert text(f"<div class='post'><p>Before</p><ul><li>{long}</ul><p>After</p></div>") == ["Before", long, "After"]
+    assert text(f"<div class='post'><p>{long}</p></div>") == [long]
+
+
 def test_quality_on_held_out_labels(spark, documents, medium_dir):
     labels = spark.read.parquet(os.path.join(medium_dir, "labels.parquet"))
     ensemble = quality.learn_quality(documents, labels)
