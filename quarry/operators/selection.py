@@ -199,44 +199,11 @@ def fold_summary(values: Sequence[float]) -> tuple[float | None, float | None]:
     return m, math.sqrt(sum((x - m) ** 2 for x in v) / len(v))
 
 
-def grid_scores(estimator, data: DataFrame, k: int, settings: Sequence[dict], label: str = "label",
-                fold_col: str = "fold", threads: int = FIT_THREADS) -> list[dict]:
-    """Binary F1 on the training part and on the held-out fold for every
-    (setting, fold), each scored in its fitting thread; per setting the mean
-    and population deviation over folds: ``[{setting, train, train_sd, valid,
-    valid_sd}]``."""
-    tasks = [(i, f) for i in range(len(settings)) for f in range(k)]
-
-    def one(task):
-        i, f = task
-        model, _ = fit_timed(estimator, data.where(F.col(fold_col) != f), settings[i])
-        scored = model.transform(data).select(fold_col, label, "prediction").cache()
-        tr = binary_scores(scored.where(F.col(fold_col) != f), [], label).first()["f1"]
-        va = binary_scores(scored.where(F.col(fold_col) == f), [], label).first()["f1"]
-        scored.unpersist()
-        return i, tr, va
-
-    got = run_parallel(one, tasks, threads)
-    out = []
-    for i in range(len(settings)):
-        tr, tr_sd = fold_summary([g[1] for g in got if g[0] == i])
-        va, va_sd = fold_summary([g[2] for g in got if g[0] == i])
-        out.append({"setting": i, "train": tr, "train_sd": tr_sd, "valid": va, "valid_sd": va_sd})
-    return out
-
-
 def f1_from_counts() -> "F.Column":
     return F.when(2 * F.col("tp") + F.col("fp") + F.col("fn") > 0,
                   2 * F.col("tp") / (2 * F.col("tp") + F.col("fp") + F.col("fn"))).otherwise(0.0)
 
 
-def mean_and_spread(scores: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
-    """Mean and two population deviations of ``value`` over the rows of each
-    key (folds)."""
-    return scores.groupBy(*keys).agg(F.avg(value).alias("mean"),
-                                     (2 * F.coalesce(F.stddev_pop(value), F.lit(0.0))).alias("spread"))
-
-
 def nested_prefix(fractions: Sequence[float], seed, id_col: str) -> Callable[[DataFrame, int], DataFrame]:
     """Training-part filter for learning curves: setting i keeps the first
     ``ceil(fractions[i] * n)`` rows of the training part in seeded-hash order,

@@ -130,11 +130,6 @@ def leaf_values(x: np.ndarray, tree: dict) -> np.ndarray:
         node = np.where(internal, np.where(go_left, tree["left"][node], tree["right"][node]), node)
 
 
-def flatten_boosted(model) -> tuple[list[dict], np.ndarray]:
-    """The regression trees of a boosted binary classifier and their weights."""
-    return flatten_trees(model), np.asarray(model.treeWeights, dtype=np.float64)
-
-
 def staged_confusion(data: DataFrame, models: Sequence[tuple], vec: str, label: str, fold_col: str,
                      rounds: Sequence[int]) -> DataFrame:
     """Binary confusion counts per (fold, part, rounds) of boosted models cut
@@ -173,3 +168,26 @@ def staged_confusion(data: DataFrame, models: Sequence[tuple], vec: str, label:
     parts = data.select(vec, label, fold_col).mapInPandas(fn, schema)
     return parts.groupBy("fold", "part", "rounds").sum("tp", "fp", "fn", "n").toDF(
         "fold", "part", "rounds", "tp", "fp", "fn", "n")
+
+
+def setting_predictions(x: np.ndarray, grown: Sequence[dict]) -> np.ndarray:
+    """(n x trees) predictions, one column for each setting's own tree."""
+    return np.stack([leaf_values(x, tree) for tree in grown], axis=1)
+
+
+def boosted_predictions(x: np.ndarray, models: Sequence[list[dict]]) -> np.ndarray:
+    """(n x models) predictions of boosted models: 1 where the sum of a model's trees is
+    positive."""
+    return np.stack([sum(leaf_values(x, tree) for tree in model) > 0 for model in models], axis=1).astype(np.float64)
+
+
+def with_prediction(rows: DataFrame, features: str, label: str, predict: Callable) -> DataFrame:
+    """``label`` and ``prediction`` of each row, the last column that ``predict`` gives."""
+    def run(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            if len(pdf):
+                x = np.stack(pdf["features"].to_numpy())
+                yield pd.DataFrame({"label": pdf["label"], "prediction": predict(x)[:, -1]})
+
+    rows = rows.select(F.col(features).alias("features"), F.col(label).cast("double").alias("label"))
+    return rows.mapInPandas(run, "label double, prediction double")

@@ -15,7 +15,7 @@ from quarry.functions.columns import (AGE_BOUNDS, AGE_FALLBACK, SENTINELS, bucke
                                       digits_timestamp, missing_indicator, null_outside,
                                       null_sentinel, weekday_monday0)
 from quarry.operators import features, profile, sampling
-from quarry.sources.tables import read_table, write_tables
+from quarry.sources.tables import read_csv, read_table, write_tables
 
 STRING_COLS = ["id", "gender", "signup_method", "language", "affiliate_channel", "affiliate_provider",
                "first_affiliate_tracked", "signup_app", "first_device_type", "first_browser",
@@ -35,6 +35,18 @@ LAG_PROBS = [0.6, 0.8]
 DECILES = [round(0.1 * i, 1) for i in range(1, 10)]
 
 
+ACCOUNT_SCHEMA = """id string, date_account_created date, timestamp_first_active long, date_first_booking date,
+gender string, age double, signup_method string, signup_flow int, language string, affiliate_channel string,
+affiliate_provider string, first_affiliate_tracked string, signup_app string, first_device_type string,
+first_browser string, country_destination string"""
+
+
+def read_account_files(spark: SparkSession, path: str) -> DataFrame:
+    """Sign-ups as delivered in CSV files, as a typed table. Sentinels such as
+    ``-unknown-`` are still ordinary texts; an age that is not a number is null."""
+    return read_csv(spark, path, ACCOUNT_SCHEMA)
+
+
 def ingest_accounts(raw: DataFrame) -> DataFrame:
     """Typed account table: parsed first-activity time, sentinels as null,
     booking lag in days."""
@@ -188,6 +200,12 @@ def _sentinel_sql(c: str) -> str:
     return f"CASE WHEN {c} IN ({vals}) THEN NULL ELSE {c} END AS {c}"
 
 
+ACCOUNT_FILES_SQL = """
+SELECT * REPLACE (nullif(gender, '') AS gender, nullif(language, '') AS language,
+  nullif(first_affiliate_tracked, '') AS first_affiliate_tracked, nullif(first_browser, '') AS first_browser)
+FROM accounts
+"""
+
 ACCOUNT_INGEST_SQL = f"""
 SELECT {_sentinel_sql('id')}, date_account_created,
   CASE WHEN regexp_full_match(CAST(timestamp_first_active AS VARCHAR), '[0-9]{{14}}')

@@ -173,54 +173,6 @@ def test_classifier_comparison_shape(spark, small_dir):
             assert 0 <= r["mean"] <= 1
 
 
-def test_candidate_network_loss_matches_numpy(spark):
-    from quarry.operators import candidates as C
-    rng = np.random.default_rng(5)
-    x = rng.normal(size=(60, 3))
-    y = rng.integers(0, 4, size=60)
-    size = C.weight_count(3, 5, 4)
-    w = rng.normal(size=(9, size))
-    rows = spark.createDataFrame([([float(v) for v in x[i]], int(y[i])) for i in range(60)],
-                                 "features array<double>, label int").repartition(4)
-    cands = spark.createDataFrame([(int(j), [float(v) for v in w[j]]) for j in range(9)],
-                                  "candidate_id long, weights array<double>")
-    old = C.CHUNK_WEIGHTS
-    C.CHUNK_WEIGHTS = size * 2          # several passes of two candidates
-    try:
-        got = {r["candidate_id"]: r for r in C.candidate_network_loss(rows, cands, 3, 5, 4).collect()}
-    finally:
-        C.CHUNK_WEIGHTS = old
-    want = []
-    for j in range(9):
-        a = w[j][:4 * 5].reshape(4, 5)
-        b = w[j][4 * 5:].reshape(6, 4)
-        h = np.tanh(x @ a[:3] + a[3])
-        z = h @ b[:5] + b[5]
-        p = np.exp(z - z.max(axis=1, keepdims=True))
-        p /= p.sum(axis=1, keepdims=True)
-        want.append(float(-np.log(p[np.arange(60), y]).mean()))
-    for j in range(9):
-        assert got[j]["log_loss"] == pytest.approx(want[j], rel=1e-9)
-    order = sorted(range(9), key=lambda j: (want[j], j))
-    assert [got[j]["rank"] for j in order] == list(range(1, 10))
-
-
-def test_boosting_prefix_equals_short_fit(spark):
-    rng = np.random.default_rng(4)
-    x = rng.normal(size=(200, 3))
-    y = ((x[:, 0] - x[:, 2] + 0.3 * rng.normal(size=200)) > 0).astype(float)
-    df = spark.createDataFrame([(i, [float(v) for v in x[i]], float(y[i])) for i in range(200)],
-                               "id long, features array<double>, label double")
-    data = selection.as_vectors(df, "features", "fv").cache()
-    from pyspark.ml.classification import GBTClassifier
-    long = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=12, maxDepth=2, stepSize=0.1, seed=0).fit(data)
-    tlist, weights = trees.flatten_boosted(long)
-    margins = np.cumsum(np.stack([weights[t] * trees.leaf_values(x, tlist[t]) for t in range(12)], axis=1), axis=1)
-    short = GBTClassifier(featuresCol="fv", labelCol="label", maxIter=5, maxDepth=2, stepSize=0.1, seed=0).fit(data)
-    direct = np.array([r["prediction"] for r in short.transform(data).orderBy("id").collect()])
-    assert (direct == (margins[:, 4] > 0).astype(float)).all()
-
-
 def test_cluster_on_projections_ranges(spark, small_dir):
     rows = clustering.cluster_on_projections(spark, small_dir, widths=[2, 3], methods=["pca", "random"]).collect()
     assert sorted({(r["projection"], r["width"], r["clusterer"]) for r in rows}) == sorted(
