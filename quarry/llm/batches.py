@@ -8,6 +8,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -29,6 +30,12 @@ def slices(texts: pa.Array, most: int) -> Iterator[tuple[int, int]]:
         at = end
 
 
+def as_records(df: DataFrame, text: str) -> DataFrame:
+    """Whole rows as one column ``record``, beside their ``text``, so that no computed
+    column can take the place of one of theirs."""
+    return df.select(F.struct(*[df[c] for c in df.columns]).alias("record"), df[text].alias("text"))
+
+
 def map_texts(df: DataFrame, text: str, keep: Sequence[str], fields: str,
               start: Callable[[], Callable[[list[str]], list[tuple]]], slice_bytes: int = SLICE_BYTES) -> DataFrame:
     """Columns ``keep`` of ``df`` with the columns ``fields`` computed from its

@@ -15,7 +15,7 @@ import numpy as np
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import as_records, map_texts
 from quarry.session import ship_by_value
 from quarry.sources.tables import read_table
 
@@ -126,8 +126,8 @@ def find_items(docs: DataFrame, items: DataFrame, text: str = "text", keep: tupl
 
 def drop_contaminated(docs: DataFrame, items: DataFrame, text: str = "text") -> DataFrame:
     """The documents that share no window with an item, with all their columns."""
-    found = find_items(docs, items, text, keep=tuple(docs.columns))
-    return found.where(F.size("passages") == 0).select(*docs.columns)
+    found = find_items(as_records(docs, text), items, keep=("record",))
+    return found.where(F.size("passages") == 0).select("record.*")
 
 
 def document_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -54,6 +54,10 @@ MOST = 0.7
 BROADCAST_HOSTS = 200_000
 
 
+# First words of class names that say what a container has or lacks.
+AROUND = {"has", "with", "no", "without"}
+
+
 @dataclass
 class Page:
     """Containers in page order with their parent and path, and the blocks of
@@ -72,7 +76,9 @@ def container_name(tag: str, names: list[tuple[str, str]]) -> str:
 def is_aside(tag: str, names: list[tuple[str, str]]) -> bool:
     if tag in ASIDE:
         return True
-    return tag not in ARTICLE and any(w in ASIDE_WORDS for _, value in names for w in re.split(r"[^a-z]+", value.lower()))
+    words = [re.split(r"[^a-z]+", name) for _, value in names for name in value.lower().split()]
+    # "has-sidebar" is said of what lies around one.
+    return tag not in ARTICLE and any(w in ASIDE_WORDS for own in words if own[0] not in AROUND for w in own)
 
 
 def read_page(source: str) -> Page:

@@ -17,7 +17,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts
+from quarry.llm.batches import as_records, map_texts
 from quarry.operators.trees import tree_nodes
 from quarry.session import ship_by_value
 from quarry.sources.tables import read_table
@@ -163,5 +163,5 @@ def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_good_documents(docs: DataFrame, labelled_docs: DataFrame, labels: DataFrame) -> DataFrame:
     """The documents that the rules don't reject, with all their columns."""
     ensemble = learn_quality(labelled_docs, labels)
-    scored = with_statistics(docs, "text", docs.columns)
-    return scored.where(ensemble.score() >= KEEP_FROM).select(*docs.columns)
+    scored = with_statistics(as_records(docs, "text"), "text", ("record",))
+    return scored.where(ensemble.score() >= KEEP_FROM).select("record.*")
