@@ -8,10 +8,14 @@ pass over the table and reshaped with ``unpivot`` rather than one job per column
 from __future__ import annotations
 
 from collections.abc import Sequence
+from math import ceil, floor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+# Parts that a range of values is counted in.
+RANGE_PARTS = 1024
+
 
 def null_profile(df: DataFrame) -> DataFrame:
     """Per column: type name, non-null count and percent missing, in one pass."""
@@ -29,29 +33,75 @@ def null_profile(df: DataFrame) -> DataFrame:
                                  F.col("__rows")).alias("pct_missing")))
 
 
+def order_statistics(values: DataFrame, wanted: Sequence[tuple[str, int]]) -> dict[tuple[str, int], float]:
+    """For each wanted (column, place) the value at that place, from 0, among the
+    column's sorted values. ``values`` has rows (column, value) without nulls; NaN
+    sorts last.
+
+    Each pass counts the values in equal parts of the range that still holds a
+    place, for all of them at once, and goes on with one part. Ranges end at real
+    values, so they shrink until one value is left, and no task sorts or keeps a
+    column's values.
+    """
+    spark = values.sparkSession
+    ends = {r["column"]: (r["lo"], r["hi"]) for r in
+            values.groupBy("column").agg(F.min("value").alias("lo"), F.max("value").alias("hi")).collect()}
+    open_ranges = {(column, place): (*ends[column], place) for column, place in wanted}
+    found = {}
+    half = lambda a, b: F.col(a) / 2 - F.col(b) / 2  # the whole difference may overflow
+    share = F.nanvl(F.coalesce(F.try_divide(half("value", "lo"), half("hi", "lo")), F.lit(0.0)), F.lit(0.0))
+    part = (F.when(F.col("value") == F.col("lo"), -1).when(F.col("value") == F.col("hi"), RANGE_PARTS)
+            .otherwise(F.least(F.floor(share * RANGE_PARTS), F.lit(RANGE_PARTS - 1))))
+    while open_ranges:
+        ranges = spark.createDataFrame([(*key, lo, hi) for key, (lo, hi, _) in open_ranges.items()],
+                                       "column string, place long, lo double, hi double")
+        counted = (values.join(F.broadcast(ranges), "column").where("value between lo and hi")
+                   .groupBy("column", "place", part.alias("part"))
+                   .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")))
+        parts = {}
+        for r in counted.collect():
+            parts.setdefault((r["column"], r["place"]), []).append((r["part"], r["n"], r["lo"], r["hi"]))
+        left = {}
+        for key, (_, _, before) in open_ranges.items():
+            for _, n, lo, hi in sorted(parts[key], key=lambda p: p[0]):
+                if before < n:
+                    break
+                before -= n
+            if lo == hi or lo != lo:
+                found[key] = lo
+            else:
+                left[key] = (lo, hi, before)
+        open_ranges = left
+    return found
+
+
 def numeric_summary(df: DataFrame, cols: Sequence[str]) -> DataFrame:
     """Count, mean, sample deviation, min, exact quartiles (linear interpolation
     at p * (n - 1)) and max of each column over its non-null values.
 
-    The columns are unpivoted into (column, value) so one grouped aggregation
-    covers all of them; ``percentile`` merges value-count maps partially on the
-    map side."""
+    The columns are unpivoted into (column, value), so one grouped aggregation
+    covers all of them, and so does each pass that narrows the quartiles down."""
     long = (df.select([F.col(c).cast("double").alias(c) for c in cols])
             .unpivot([], list(cols), "column", "value")
             .where(F.col("value").isNotNull()))
-    agg = long.groupBy("column").agg(
-        F.count("value").alias("n"),
-        F.avg("value").alias("mean"),
-        F.stddev_samp("value").alias("sd"),
-        F.min("value").alias("min"),
-        F.percentile("value", [0.25, 0.5, 0.75]).alias("q"),
-        F.max("value").alias("max"))
-    names = df.sparkSession.createDataFrame([(c,) for c in cols], "column string")
-    out = names.join(agg, "column", "left")
-    return out.select(
-        "column", F.coalesce("n", F.lit(0)).cast("bigint").alias("n"), "mean",
-        F.when(F.col("n") >= 2, F.col("sd")).alias("sd"), "min",
-        F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
+    moments = {r["column"]: r for r in long.groupBy("column").agg(
+        F.count("value").alias("n"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("sd"),
+        F.min("value").alias("min"), F.max("value").alias("max")).collect()}
+    places = {(c, p): p * (r["n"] - 1) for c, r in moments.items() for p in (0.25, 0.5, 0.75)}
+    at = order_statistics(long, sorted({(c, end) for (c, _), x in places.items() for end in (floor(x), ceil(x))}))
+
+    def quartile(column: str, p: float) -> float:
+        place = places[column, p]
+        low, high = at[column, floor(place)], at[column, ceil(place)]
+        return low if low == high else (ceil(place) - place) * low + (place - floor(place)) * high
+
+    rows = []
+    for c in cols:
+        r = moments.get(c)
+        rows.append((c, r["n"], r["mean"], r["sd"] if r["n"] >= 2 else None, r["min"],
+                     *[quartile(c, p) for p in (0.25, 0.5, 0.75)], r["max"]) if r else (c, 0, *[None] * 7))
+    return df.sparkSession.createDataFrame(rows, "column string, n long, mean double, sd double, min double, "
+                                                 "p25 double, p50 double, p75 double, max double")
 
 
 def level_counts(df: DataFrame, cols: Sequence[str]) -> DataFrame:
