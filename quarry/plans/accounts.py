@@ -136,11 +136,12 @@ def account_model_levels(spark: SparkSession, data_dir: str) -> DataFrame:
     return model_levels(typed_accounts(spark, data_dir))
 
 
-def label_conversions(typed: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str = CUTOFF) -> DataFrame:
-    """book = 1 when the lag is at most ``horizon`` days (negative included);
-    accounts created on or after ``cutoff`` are dropped."""
+def label_conversions(typed: DataFrame, horizon: int = HORIZON_DAYS, cutoff: str = CUTOFF,
+                      keep: tuple[str, ...] = ("id", "book_lag")) -> DataFrame:
+    """The columns to ``keep`` and book = 1 when the lag is at most ``horizon`` days
+    (negative included); accounts created on or after ``cutoff`` are dropped."""
     return (typed.where(F.col("date_account_created") < F.lit(cutoff).cast("date"))
-            .select("id", "book_lag",
+            .select(*keep,
                     F.when(F.col("book_lag") <= horizon, 1).otherwise(0).alias("book")))
 
 
@@ -300,23 +301,30 @@ c AS (SELECT book, CAST(count(*) AS BIGINT) AS n FROM l GROUP BY book)
 SELECT book, n, max(n) OVER () / n AS weight FROM c
 """
 
+COHORT_COLS = ("dac_year", "affiliate_channel")
 
 
 def conversion_by_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Share of accounts converting within the horizon, by sign-up year and
     affiliate channel (rare channels collapsed): the headline conversion report."""
-    typed = typed_accounts(spark, data_dir)
-    levels = model_levels(typed).select("id", "dac_year", "affiliate_channel")
-    labels = label_conversions(typed).select("id", "book")
-    return (levels.join(labels, "id")
-            .groupBy("dac_year", "affiliate_channel")
+    clean = clean_features(typed_accounts(spark, data_dir))
+    levels = features.frequent_levels(clean, COHORT_COLS, RARE_PCT)
+    return (label_conversions(clean, keep=COHORT_COLS)
+            .groupBy(*[features.collapse_levels(c, levels[c]).alias(c) for c in COHORT_COLS])
             .agg(F.count(F.lit(1)).alias("accounts"), F.sum("book").cast("bigint").alias("converted"))
             .withColumn("rate", F.col("converted") / F.col("accounts")))
 
 
 CONVERSION_BY_COHORT_SQL = f"""
-WITH lv AS ({ACCOUNT_MODEL_LEVELS_SQL}), lb AS ({CONVERSION_LABELS_SQL})
+WITH ing AS ({ACCOUNT_INGEST_SQL}),
+y AS (SELECT *, CAST(year(date_account_created) AS VARCHAR) AS dac_year FROM ing),
+lv AS (SELECT date_account_created, book_lag,
+""" + ",\n".join(
+    f"  CASE WHEN {c} IS NULL THEN NULL WHEN count(*) OVER (PARTITION BY {c}) / count(*) OVER () < {RARE_PCT} "
+    f"THEN 'other' ELSE {c} END AS {c}" for c in COHORT_COLS) + f"""
+  FROM y)
 SELECT dac_year, affiliate_channel, CAST(count(*) AS BIGINT) AS accounts,
-  CAST(sum(book) AS BIGINT) AS converted, sum(book) / count(*) AS rate
-FROM lv JOIN lb USING (id) GROUP BY ALL
+  CAST(count(*) FILTER (book_lag <= {HORIZON_DAYS}) AS BIGINT) AS converted,
+  count(*) FILTER (book_lag <= {HORIZON_DAYS}) / count(*) AS rate
+FROM lv WHERE date_account_created < DATE '{CUTOFF}' GROUP BY ALL
 """
