@@ -76,9 +76,10 @@ def document_terms(docs: DataFrame, id_col: str, text: str, stop_words: Sequence
                    n_min: int = 1, n_max: int = 3) -> DataFrame:
     """(id, term, c): count of each n-gram in each document, stop words removed
     before n-grams are formed."""
-    stop = F.array(*[F.lit(w) for w in stop_words]) if stop_words else F.array().cast("array<string>")
-    toks = F.filter(word_tokens(text), lambda t: ~F.array_contains(stop, t))
-    return (docs.select(id_col, F.explode(ngrams(toks, n_min, n_max)).alias("term"))
+    toks = F.filter(word_tokens(text), lambda t: ~t.isin(*stop_words)) if stop_words else word_tokens(text)
+    # As an argument the tokens are found once for each document, not once for each of its n-grams.
+    terms = F.flatten(F.transform(F.array(toks), lambda found: ngrams(found, n_min, n_max)))
+    return (docs.select(id_col, F.explode(terms).alias("term"))
             .groupBy(id_col, "term").agg(F.count(F.lit(1)).alias("c")))
 
 
