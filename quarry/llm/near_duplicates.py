@@ -4,9 +4,9 @@ A document is a bag of shingles, five words each, weighted by TF-IDF. Improved
 consistent weighted sampling draws shingles so that two documents draw the same
 one with the probability of their weighted Jaccard similarity. Draws are put
 into bands. All documents with an equal band are compared with the most central
-of them. Those that are not linked by that are compared with each other if they
-are few, and else dealt into finer buckets by further draws, where it begins
-anew. Linked documents form a class.
+of them. Those that are not linked by that are compared with all that share one
+of their rarest shingles, as no two alike documents lack such a one. Linked
+documents form a class.
 
 Shingle frequencies are counted over all documents in a table of fixed size, by
 hash, so the weights stay small enough to send to every task at any scale.
@@ -18,12 +18,12 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import SLICE_BYTES, map_texts, slices
 from quarry.llm.contamination import FOLD
-from quarry.session import ensure_checkpoint_dir, scratch_path, ship_by_value
+from quarry.session import scratch_path, ship_by_value
 from quarry.sources.tables import read_table
 
 ship_by_value(__name__)
@@ -37,18 +37,10 @@ BANDS, DRAWS = 10, 3
 # every document, relative to one that is in a single document.
 FREQUENCY_PLACES = 1 << 18
 LEAST_WEIGHT = 0.8
-# In buckets of so many documents all are compared that are not linked yet.
-FEW = 32
-# Larger ones are dealt into finer buckets: so many for each document without a
-# link, by so many draws each.
-FINER, FINER_DRAWS = 3, 6
-# After so many times all that are left are compared.
-DEALT = 10
+# So many documents of a bucket meet so many others in one task.
+BLOCK_ROWS = 1000
 # Row numbers sent to all tasks at most; beyond it a shuffle brings them to their rows.
 BROADCAST_ROWS = 1_000_000
-# Tables of links and buckets shrink fast. They are read in partitions of so many rows,
-# as each partition of a shuffle costs files of its own.
-PARTITION_ROWS = 50_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -176,9 +168,10 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
 
 
 def keep(table: DataFrame) -> DataFrame:
-    """The table, worked out once, in no more partitions than its rows need."""
-    table = table.checkpoint()
-    return table.coalesce(1 + table.count() // PARTITION_ROWS)
+    """The table, worked out once and written to a folder of its own."""
+    path = scratch_path(table.sparkSession, "near-duplicates-step")
+    table.write.parquet(path)
+    return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
 def release_shuffles(spark: SparkSession) -> None:
@@ -191,14 +184,16 @@ def connect(links: DataFrame) -> DataFrame:
     """The least ``member`` id reachable from each linked document. Each step links
     the neighbours of a document to the least of them, then every document to the
     least it is linked to, so long chains shrink by halves."""
-    ensure_checkpoint_dir(links.sparkSession)
-
     def both_ways(pairs: DataFrame) -> DataFrame:
         return pairs.select("a", "b").union(pairs.select(F.col("b").alias("a"), F.col("a").alias("b")))
 
+    def state(pairs: DataFrame) -> Row:
+        return pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
+
     pairs = links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).where("a > b").distinct()
     pairs, before = keep(pairs), None
-    while True:
+    while (now := state(pairs)) != before:
+        before = now
         around = both_ways(pairs)
         least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
         large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
@@ -208,97 +203,114 @@ def connect(links: DataFrame) -> DataFrame:
                                                                 F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
         pairs = keep(small.select("col.a", "col.b").where("a > b").distinct())
         release_shuffles(links.sparkSession)
-        state = pairs.agg(F.count("*"), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if state == before:
-            return pairs.select(F.col("a").alias("member"), F.col("b").alias("class_id"))
-        before = state
+    return pairs.select(F.col("a").alias("member"), F.col("b").alias("class_id"))
 
 
 def bucket_members(originals: DataFrame) -> DataFrame:
-    """Each document (``doc``, with its ``draws``) once for every ``bucket`` of an
+    """Each document (``row``, with its ``draws``) once for every ``bucket`` of an
     equal band that it shares with others, and how ``central`` it is: the documents
     met in all its buckets. The text that many others were edited from is the most
     central."""
     bands = [F.xxhash64(F.lit(n), F.slice("draws", n * DRAWS + 1, DRAWS)) for n in range(BANDS)]
-    rows = originals.select("doc", F.explode(F.array(*bands)).alias("bucket"))
+    rows = originals.select("row", F.explode(F.array(*bands)).alias("bucket"))
     # Kept in a table of its own, so that the join can split the rows of a large bucket.
     shared = keep(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
     rows = keep(rows.join(shared, "bucket"))
-    central = rows.groupBy("doc").agg(F.sum("n").alias("central"))
-    # The number is a part of the document from here on, behind those that order documents.
-    own = F.struct("doc.*", "central").alias("doc")
-    return rows.drop("n").join(originals.join(central, "doc"), "doc").select("bucket", "draws", own)
-
-
-def nearest_centre(links: DataFrame) -> DataFrame:
-    """``member`` and ``centre``, the most central of the documents that it is linked to
-    and itself. As a rule all documents of a class have the same; if not, some pairs
-    are compared that needn't be."""
-    both = links.union(links.select(F.col("b").alias("a"), F.col("a").alias("b")))
-    rank = lambda doc: F.struct(F.col(doc)["central"].alias("central"), F.col(doc).alias("doc"))
-    centres = both.groupBy("a").agg(F.max(rank("b")).alias("best"))
-    return centres.select(F.col("a").alias("member"), F.greatest("best", rank("a"))["doc"].alias("centre"))
-
-
-def deal_finer(members: DataFrame, time: int) -> DataFrame:
-    """The members of each bucket in finer buckets, by draws that differ from time to
-    time: in FINER of them if they have no link yet, else in one, so that a large
-    group of copies gets smaller each time."""
-    choose = np.random.default_rng(time)
-    keys = F.array(*[F.xxhash64("bucket", F.lit(n), *[F.get("draws", F.lit(int(d))) for d in
-                                                      choose.choice(BANDS * DRAWS, FINER_DRAWS, replace=False)])
-                     for n in range(FINER)])
-    one = F.slice(keys, F.pmod(F.xxhash64("doc", F.lit(time)), F.lit(FINER)).cast("int") + 1, 1)
-    return members.withColumn("bucket", F.explode(F.when(F.col("class_id") == F.col("doc"), keys).otherwise(one)))
-
-
-def keep_mixed(members: DataFrame) -> DataFrame:
-    """Members of the buckets that hold several classes, with the bucket's size ``n``."""
-    mixed = members.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"),
-                                          F.count("*").alias("n"))
-    mixed = keep(mixed.where("least < most").select("bucket", "n"))
-    return keep(members.drop("n").join(mixed, "bucket"))
+    return rows.drop("n").join(rows.groupBy("row").agg(F.sum("n").alias("central")), "row")
 
 
-def find_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame]) -> DataFrame:
-    """The links found among the members of buckets, as pairs (a, b) of documents.
-    ``compare`` returns those of its pairs that are alike.
+def without_leaders(members: DataFrame) -> DataFrame:
+    """All but the most central member of each bucket, which is their ``leader``, with
+    its class."""
+    lead = members.groupBy("bucket").agg(F.max(F.struct("central", "row", "class_id")).alias("lead"))
+    lead = keep(lead.select("bucket", F.col("lead.row").alias("leader"), F.col("lead.class_id").alias("leader_class")))
+    return keep(members.join(lead, "bucket").where("row != leader"))
 
-    As a rule the most central document links its whole bucket. It then leaves.
-    What it has not linked meets all others of a small bucket; large ones are
-    dealt anew, so that the pairs compared grow with the documents, not with the
-    square of a bucket.
+
+def pairs_with_leaders(led: DataFrame) -> DataFrame:
+    return led.where("class_id != leader_class").select(F.col("row").alias("a"), F.col("leader").alias("b"))
+
+
+def keep_mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
+    """Members of the buckets that hold several classes, with their ``class_id`` and the
+    bucket's size ``n``."""
+    members = members.drop("class_id", "n", "leader", "leader_class").join(classes, F.col("row") == F.col("member"), "left")
+    members = keep(members.withColumn("class_id", F.coalesce("class_id", "row")).drop("member"))
+    mixed = members.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"),
+                                          F.count("*").alias("n"))
+    return keep(members.join(keep(mixed.where("least < most").select("bucket", "n")), "bucket"))
+
+
+def pairs_between_classes(members: DataFrame, threshold: float) -> DataFrame:
+    """All pairs (a, b) of documents of different classes that may be alike with the
+    bucket's shingle as the rarest that they share: the weights of both from there on
+    allow it.
+
+    Members of a large bucket are dealt into blocks, and each two blocks meet in a
+    cell of their own, so that no task gets all its pairs."""
+    blocks = F.ceil(F.col("n") / BLOCK_ROWS).cast("long")
+    rows = members.withColumn("block", F.pmod(F.xxhash64("row"), blocks))
+    rows = rows.withColumn("met", F.explode(F.sequence(F.lit(0).cast("long"), blocks - 1)))
+    rows = rows.select("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
+                       "block", "row", "class_id", "total", "rest")
+    others = rows.select("bucket", "low", "high", *[F.col(c).alias(f"other_{c}") for c in rows.columns[3:]])
+    met = rows.join(others, ["bucket", "low", "high"]).where("class_id < other_class_id")
+    met = met.where("(block = other_block) = (low = high)")
+    shared, total = F.least("rest", "other_rest"), F.col("total") + F.col("other_total")
+    # A little less than the threshold, as sums are rounded.
+    met = met.where(shared >= (threshold - 1e-6) * (total - shared))
+    return met.select(F.greatest("row", "other_row").alias("a"), F.least("row", "other_row").alias("b"))
+
+
+def leading_shingles(bags: DataFrame, threshold: float) -> DataFrame:
+    """For each ``row`` the rarest of its shingles, as ``bucket``: so many that the others
+    weigh less than the threshold's share of it, without those that no other row has.
+    ``total`` is the weight of the row, ``rest`` that of all but the rarer shingles.
+    ``bags`` holds a ``weight`` for each ``row`` and ``shingle``.
+
+    Two documents that are alike have one of these in common: all that they share
+    would else be among the others of one of them.
+    """
+    rows = bags.join(bags.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    of_row = Window.partitionBy("row")
+    rarer = of_row.orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, -1)
+    rows = rows.withColumns({"total": F.sum("weight").over(of_row), "rarer": F.coalesce(F.sum("weight").over(rarer), F.lit(0.0))})
+    rows = rows.select("row", F.col("shingle").alias("bucket"), "n", "total", (F.col("total") - F.col("rarer")).alias("rest"))
+    # A little less than the threshold, as sums are rounded.
+    return rows.where((F.col("n") > 1) & (F.col("rest") >= (threshold - 1e-6) * F.col("total"))).drop("n")
+
+
+def find_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
+               leading: Callable[[DataFrame], DataFrame], threshold: float) -> DataFrame:
+    """The class of each ``member`` that is alike another of its bucket: all that such
+    links join, directly or through others, are one class. ``compare`` returns those
+    of its pairs (a, b) that are alike, ``leading`` the leading shingles of each
+    ``row``, as ``bucket``.
+
+    As a rule the most central document links its whole bucket. What it has not
+    linked meets again where it shares a leading shingle, as all that are alike do:
+    first the most central of those with the shingle, then all others that are not
+    of one class yet.
     """
-    def pair(a: str, b: str) -> list:
-        return [F.greatest(a, b).alias("a"), F.least(a, b).alias("b")]
-
-    large, few, links = members.withColumn("class_id", F.col("doc")), None, None
-    for time in range(1, DEALT + 2):
-        lead = large.groupBy("bucket").agg(F.max(F.struct("doc.central", "doc", "class_id")).alias("lead"))
-        lead = keep(lead.select("bucket", F.col("lead.doc").alias("leader"), F.col("lead.class_id").alias("lead_class")))
-        pairs = large.join(lead, "bucket").where("class_id != lead_class").select(*pair("doc", "leader"))
-        if few is not None:
-            others = few.select("bucket", F.col("doc").alias("other"), F.col("class_id").alias("other_class"))
-            pairs = pairs.union(few.join(others, "bucket").where("class_id < other_class").select(*pair("doc", "other")))
-        found = compare(pairs.distinct())
-        links = keep(found if links is None else links.union(found))
-        left = large.join(lead, "bucket").where("doc != leader").drop("leader", "lead_class", "class_id")
-        left = left.join(nearest_centre(links), F.col("doc") == F.col("member"), "left").drop("member")
-        left = keep_mixed(left.withColumn("class_id", F.coalesce("centre", "doc")).drop("centre"))
-        if left.isEmpty():
-            break
-        small = F.lit(True) if time == DEALT else F.col("n") <= FEW
-        few, large = left.where(small), keep_mixed(deal_finer(left.where(~small), time))
-        release_shuffles(members.sparkSession)
-    return links
+    def add(classes: DataFrame, pairs: DataFrame) -> DataFrame:
+        return connect(classes.toDF("a", "b").union(compare(pairs.distinct())))
+
+    led = without_leaders(members.withColumn("class_id", F.col("row")))
+    classes = connect(compare(pairs_with_leaders(led).distinct()))
+    left = keep(keep_mixed(led, classes).select("row", "central").distinct())
+    if left.isEmpty():
+        return classes
+    led = without_leaders(keep_mixed(left.join(leading(left.select("row")), "row"), classes))
+    classes = add(classes, pairs_with_leaders(led))
+    return add(classes, pairs_between_classes(keep_mixed(led, classes), threshold))
 
 
 def only_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
     """The rows of a table whose ``row`` is wanted. The numbers go to the rows, which
     are long, if they are few enough to be sent."""
-    wanted = wanted.distinct().checkpoint()
-    few = wanted.limit(BROADCAST_ROWS + 1).count() <= BROADCAST_ROWS
-    return table.join(F.broadcast(wanted) if few else wanted, "row", "left_semi")
+    wanted = keep(wanted.distinct())
+    few = wanted.count() <= BROADCAST_ROWS
+    return table.join(F.broadcast(wanted) if few else wanted.hint("merge"), "row", "left_semi")
 
 
 def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -336,14 +348,13 @@ def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) ->
     map_texts(texts, "text", ("doc",), fields, start).write.parquet(f"{folder}/draws")
     drawn = spark.read.parquet(f"{folder}/draws")
     content = ["content", "content_check"]
-    copies = drawn.groupBy(*content).agg(F.min("doc").alias("first_copy"), F.min_by("draws", "doc").alias("draws"))
-    copies = copies.checkpoint()
-    originals = copies.where(F.size("draws") > 0).select(F.col("first_copy").alias("doc"), "draws")
+    copies = keep(drawn.groupBy(*content).agg(F.min("doc").alias("first_copy"), F.min_by("draws", "doc").alias("draws")))
+    originals = copies.where(F.size("draws") > 0).select("first_copy.row", "draws")
     members = keep(bucket_members(originals))
 
     # Only documents that are compared need their shingles again. Half of each hash is enough to tell them apart.
     texts_by_row = rows.select("row", F.col("record")[text].alias("text"))
-    moved = only_rows(texts_by_row, members.select(F.col("doc.row").alias("row")))
+    moved = only_rows(texts_by_row, members.select("row"))
 
     def start_packing():
         def pack(t: str) -> tuple:
@@ -357,29 +368,40 @@ def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) ->
     map_texts(moved, "text", ("row",), "ids binary, counts binary", start_packing).write.parquet(f"{folder}/shingles")
     packed = spark.read.parquet(f"{folder}/shingles")
 
-    def weigh_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def bags(batch: pa.RecordBatch, side: str) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-            for ids, counts in zip(batch.column(f"ids_{side}"), batch.column(f"counts_{side}")):
-                ids = np.frombuffer(ids.as_buffer(), np.uint32)
-                yield ids, shingle_weights(ids, np.frombuffer(counts.as_buffer(), np.uint32), rarity.value)
+    def bags(ids: pa.Array, counts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        for own, n in zip(ids, counts):
+            own = np.frombuffer(own.as_buffer(), np.uint32)
+            yield own, shingle_weights(own, np.frombuffer(n.as_buffer(), np.uint32), rarity.value)
 
+    def weigh_pairs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            like = [similarity(a, b) >= threshold for a, b in zip(bags(batch, "a"), bags(batch, "b"))]
+            a, b = (bags(batch.column(f"ids_{side}"), batch.column(f"counts_{side}")) for side in "ab")
+            like = [similarity(x, y) >= threshold for x, y in zip(a, b)]
             yield batch.select(["a", "b"]).filter(pa.array(like, type=pa.bool_()))
 
     def compare(pairs: DataFrame) -> DataFrame:
-        pairs = asked = pairs.checkpoint()
-        for side in ("b", "a"):
-            own = only_rows(packed, asked.select(F.col(f"{side}.row").alias("row")))
-            pairs = pairs.join(own.select(*[F.col(c).alias(f"{c}_{side}") for c in own.columns]),
-                               F.col(f"{side}.row") == F.col(f"row_{side}"))
-        return pairs.select("a", "b", *[f"{c}_{s}" for c in ("ids", "counts") for s in "ab"]).mapInArrow(weigh_pairs, asked.schema)
-
-    classes = connect(find_links(members, compare)).select(
-        F.col("member.row").alias("linked"), F.struct("class_id.unnamed", "class_id.id", "class_id.row").alias("class_id"))
-    found = copies.join(classes, F.col("first_copy.row") == F.col("linked"), "left")
+        # Leaders, which are in many pairs, come first, while the rows are short.
+        for side in "ba":
+            own = packed.select(F.col("row").alias(side), F.col("ids").alias(f"ids_{side}"), F.col("counts").alias(f"counts_{side}"))
+            pairs = pairs.join(own, side)
+        return pairs.select("a", "b", "ids_a", "ids_b", "counts_a", "counts_b").mapInArrow(weigh_pairs, "a long, b long")
+
+    def weigh_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row, (ids, weights) in zip(batch.column("row").to_pylist(), bags(batch.column("ids"), batch.column("counts"))):
+                yield pa.RecordBatch.from_arrays([np.full(len(ids), row), ids.astype(np.int64), weights.astype(np.float64)],
+                                                 names=["row", "shingle", "weight"])
+
+    def leading(wanted: DataFrame) -> DataFrame:
+        own = packed.join(wanted, "row", "left_semi").mapInArrow(weigh_shingles, "row long, shingle long, weight double")
+        return leading_shingles(keep(own), threshold)
+
+    classes = find_links(members, compare, leading, threshold).withColumnRenamed("class_id", "least_row")
+    found = copies.join(classes, F.col("first_copy.row") == F.col("member"), "left")
+    found = keep(found.select(*content, "first_copy", F.coalesce("least_row", "first_copy.row").alias("least_row")))
+    names = found.groupBy("least_row").agg(F.min("first_copy").alias("class"))
     # Kept in a table of its own, so that the join below can split the rows of a text with very many copies.
-    found = found.select(*content, F.coalesce("class_id", "first_copy").alias("class")).checkpoint()
+    found = keep(found.join(names, "least_row").select(*content, "class"))
     found = drawn.select("doc", *content).join(found, content)
     return rows, found.select(F.col("doc.row").alias("row"), F.col("doc.id").alias("id"), F.col("class.id").alias("class_id"),
                               (F.col("doc.row") == F.col("class.row")).alias("stands_for_class"))

@@ -238,6 +238,46 @@ def test_classes_linked_by_their_edges_are_one(spark):
     assert {r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()} == {0}
 
 
+def test_no_link_is_lost_in_a_large_bucket(spark, monkeypatch):
+    def draw_one_band(ids, weights):
+        """Equal draws in the first band, and in the others none that two texts share."""
+        own = near_duplicates.mix(ids.sum() + np.arange(near_duplicates.BANDS * near_duplicates.DRAWS, dtype=np.uint64))
+        return np.where(np.arange(len(own)) < near_duplicates.DRAWS, np.uint64(0), own)
+
+    monkeypatch.setattr(near_duplicates, "draw_shingles", draw_one_band)
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 7, raising=False)
+    # Made-up texts, each with one copy that has another word in its middle.
+    texts = [" ".join(f"w{n // 2}at{at}" if at != 50 else f"edit{n}" for at in range(100)) for n in range(120)]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.class_id for r in near_duplicates.find_near_duplicates(docs).collect()}
+    assert got == {n: n // 2 * 2 for n in range(120)}
+
+
+def test_pairs_between_classes_come_once(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "BLOCK_ROWS", 4)
+    members = spark.createDataFrame([(1, n, n % 3, 15, 1.0, 1.0) for n in range(15)],
+                                    "bucket long, row long, class_id long, n long, total double, rest double")
+    pairs = [tuple(r) for r in near_duplicates.pairs_between_classes(members, 0.8).collect()]
+    assert sorted(pairs) == sorted((a, b) for a in range(15) for b in range(a) if a % 3 != b % 3)
+    # Where too little is left to share, no pair can be alike.
+    assert near_duplicates.pairs_between_classes(members.withColumn("rest", F.lit(0.88)), 0.8).isEmpty()
+
+
+def test_alike_documents_share_a_leading_shingle(spark):
+    rng = np.random.default_rng(3)
+    ids = [rng.choice(40, rng.integers(25, 40), replace=False) for _ in range(40)]
+    weights = [rng.uniform(0.8, 2, len(own)) for own in ids]
+    rows = [(n, int(i), float(w)) for n in range(40) for i, w in zip(ids[n], weights[n])]
+    found = near_duplicates.leading_shingles(spark.createDataFrame(rows, "row long, shingle long, weight double"), 0.6)
+    leading = {n: set() for n in range(40)}
+    for r in found.collect():
+        leading[r.row].add(r.bucket)
+    bags = [(np.sort(i), w[np.argsort(i)]) for i, w in zip(ids, weights)]
+    alike = [(a, b) for a in range(40) for b in range(a) if near_duplicates.similarity(bags[a], bags[b]) >= 0.6]
+    assert len(alike) > 50 and all(leading[a] & leading[b] for a, b in alike)
+    assert sum(map(len, leading.values())) < 0.6 * len(rows)
+
+
 def test_one_row_of_each_class_is_kept_whatever_its_id(spark):
     rows = [(None, "a text of its own"), (None, "and one more text"), (1, "twice delivered"), (1, "twice delivered"),
             (2, "Twice, delivered!"), (None, "twice delivered"), (3, "last of all")]
