@@ -40,7 +40,7 @@ LEAST_WEIGHT = 0.8
 # So many documents of a bucket meet so many others in one task.
 BLOCK_ROWS = 1000
 # Row numbers sent to all tasks at most; beyond it a shuffle brings them to their rows.
-BROADCAST_ROWS = 1_000_000
+BROADCAST_ROWS = 100_000
 
 ODD = np.uint64(0x9E3779B97F4A7C15)
 MIX = np.uint64(0xBF58476D1CE4E5B9)
