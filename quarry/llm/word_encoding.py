@@ -25,9 +25,10 @@ ship_by_value(__name__)
 # How the vocabulary splits normalised texts into words; white space is dropped.
 WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"""
 TOKENIZER = "word_bpe_49k.json"
-# Distinct words remembered in one task, and bytes of text split before merging.
-REMEMBERED = 600_000
-MERGED_BYTES = 32 << 20
+# Distinct words remembered in one task, about 0.3 KB each, and bytes of text split
+# before merging, which take many times their size.
+REMEMBERED = 200_000
+MERGED_BYTES = 4 << 20
 
 ENCODING_FIELDS = "n_tokens long, token_ids binary, decoded string"
 

@@ -4,6 +4,7 @@ and held-out labels. All texts, keys and messages here are made up."""
 import base64
 import datetime as dt
 import hashlib
+import itertools
 import json
 import os
 
@@ -13,7 +14,7 @@ from pyspark.sql import functions as F
 
 from quarry.llm import (contamination, fixity, near_duplicates, page_text, quality, quotations, secret_scan,
                         token_counts, vector_search, word_encoding)
-from quarry.llm.byte_pairs import tokenizer_file
+from quarry.llm.byte_pairs import load_byte_pairs, tokenizer_file
 
 ODD_TEXTS = [None, "", " ", "a", "Don't  STOP'S\n\n x", "ΑΣ ΣΑΣ İstanbul ſecret", "é Å ﬁ", "漢字かな 😀👩‍👧 ½ ١٢٣",
              "<|endoftext|>a<|startoftext|> b<|endoftext|>", "aaaa" * 700, "a\x1cb\x85c d　", "x" * 3 + " " * 50]
@@ -56,6 +57,19 @@ def test_encoding_equals_the_library(spark, documents):
     assert word_encoding.encode_texts(docs.limit(0), tokenizer_file(word_encoding.TOKENIZER)).count() == 0
 
 
+def test_encoding_remembers_a_bounded_number_of_words():
+    encoder = word_encoding.WordEncoder(load_byte_pairs(tokenizer_file(word_encoding.TOKENIZER)))
+    letters = "abcdefghijklmnopqrst"
+    # Made-up words, 40,000 new ones in each text.
+    texts = [" ".join(letters[n] + "".join(w) for w in itertools.islice(itertools.product(letters, repeat=4), 40_000))
+             for n in range(8)]
+    first = list(encoder.encode(texts[:1]))
+    for text in texts[1:]:
+        list(encoder.encode([text]))
+        assert len(encoder.numbers) <= 250_000
+    assert list(encoder.encode(texts[:1])) == first
+
+
 def der(tag: int, content: bytes) -> bytes:
     size = len(content)
     length = bytes([size]) if size < 128 else b"\x82" + size.to_bytes(2, "big")
