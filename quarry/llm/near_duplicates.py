@@ -18,7 +18,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.llm.batches import SLICE_BYTES, map_texts, slices
@@ -158,11 +158,11 @@ def shingle_rarity(docs: DataFrame, text: str) -> np.ndarray:
                                          names=["place", "documents"])
 
     counted = docs.select(text).mapInArrow(count, "place long, documents long")
-    table = counted.groupBy("place").agg(F.sum("documents").alias("documents")).toPandas()
-    total = max(1, int(table.loc[table.place < 0, "documents"].sum()))
+    table = counted.groupBy("place").agg(F.sum("documents").alias("documents")).toArrow()
+    places, documents = (table.column(c).to_numpy() for c in ("place", "documents"))
+    total = max(1, int(documents[places < 0].sum()))
     frequency = np.ones(FREQUENCY_PLACES)
-    known = table[table.place >= 0]
-    frequency[known.place] = known.documents
+    frequency[places[places >= 0]] = documents[places >= 0]
     rarity = np.log(total / np.minimum(frequency, total)) / np.log(max(2, total))
     return (LEAST_WEIGHT + (1 - LEAST_WEIGHT) * rarity).astype(np.float32)
 
@@ -174,6 +174,12 @@ def keep(table: DataFrame) -> DataFrame:
     return table.sparkSession.read.schema(table.schema).parquet(path)
 
 
+def join_rows(rows: DataFrame, others: DataFrame, on: str | list[str] | Column, how: str = "inner") -> DataFrame:
+    """A join by shuffles alone. Both sides grow with the documents, and the driver would
+    hold several times what a broadcast join sends of them."""
+    return rows.join(others.hint("merge"), on, how)
+
+
 def release_shuffles(spark: SparkSession) -> None:
     """Let Spark delete the shuffle files of earlier rounds. It does so once the JVM of
     its driver has collected their handles, which may else take half an hour."""
@@ -196,11 +202,11 @@ def connect(links: DataFrame) -> DataFrame:
         before = now
         around = both_ways(pairs)
         least = around.groupBy("a").agg(F.least(F.min("b"), F.col("a")).alias("least"))
-        large = around.where("b > a").join(least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
+        large = join_rows(around.where("b > a"), least, "a").select(F.col("b").alias("a"), F.col("least").alias("b"))
         large = large.where("a > b").distinct()
         least = large.groupBy("a").agg(F.min("b").alias("least"))
-        small = large.join(least, "a").select(F.explode(F.array(F.struct("a", F.col("least").alias("b")),
-                                                                F.struct(F.col("b").alias("a"), F.col("least").alias("b")))))
+        both = F.array(F.struct("a", F.col("least").alias("b")), F.struct(F.col("b").alias("a"), F.col("least").alias("b")))
+        small = join_rows(large, least, "a").select(F.explode(both))
         pairs = keep(small.select("col.a", "col.b").where("a > b").distinct())
         release_shuffles(links.sparkSession)
     return pairs.select(F.col("a").alias("member"), F.col("b").alias("class_id"))
@@ -215,8 +221,8 @@ def bucket_members(originals: DataFrame) -> DataFrame:
     rows = originals.select("row", F.explode(F.array(*bands)).alias("bucket"))
     # Kept in a table of its own, so that the join can split the rows of a large bucket.
     shared = keep(rows.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1"))
-    rows = keep(rows.join(shared, "bucket"))
-    return rows.drop("n").join(rows.groupBy("row").agg(F.sum("n").alias("central")), "row")
+    rows = keep(join_rows(rows, shared, "bucket"))
+    return join_rows(rows.drop("n"), rows.groupBy("row").agg(F.sum("n").alias("central")), "row")
 
 
 def without_leaders(members: DataFrame) -> DataFrame:
@@ -224,7 +230,7 @@ def without_leaders(members: DataFrame) -> DataFrame:
     its class."""
     lead = members.groupBy("bucket").agg(F.max(F.struct("central", "row", "class_id")).alias("lead"))
     lead = keep(lead.select("bucket", F.col("lead.row").alias("leader"), F.col("lead.class_id").alias("leader_class")))
-    return keep(members.join(lead, "bucket").where("row != leader"))
+    return keep(join_rows(members, lead, "bucket").where("row != leader"))
 
 
 def pairs_with_leaders(led: DataFrame) -> DataFrame:
@@ -234,11 +240,12 @@ def pairs_with_leaders(led: DataFrame) -> DataFrame:
 def keep_mixed(members: DataFrame, classes: DataFrame) -> DataFrame:
     """Members of the buckets that hold several classes, with their ``class_id`` and the
     bucket's size ``n``."""
-    members = members.drop("class_id", "n", "leader", "leader_class").join(classes, F.col("row") == F.col("member"), "left")
+    members = members.drop("class_id", "n", "leader", "leader_class")
+    members = join_rows(members, classes, F.col("row") == F.col("member"), "left")
     members = keep(members.withColumn("class_id", F.coalesce("class_id", "row")).drop("member"))
     mixed = members.groupBy("bucket").agg(F.min("class_id").alias("least"), F.max("class_id").alias("most"),
                                           F.count("*").alias("n"))
-    return keep(members.join(keep(mixed.where("least < most").select("bucket", "n")), "bucket"))
+    return keep(join_rows(members, keep(mixed.where("least < most").select("bucket", "n")), "bucket"))
 
 
 def pairs_between_classes(members: DataFrame, threshold: float) -> DataFrame:
@@ -254,7 +261,7 @@ def pairs_between_classes(members: DataFrame, threshold: float) -> DataFrame:
     rows = rows.select("bucket", F.least("block", "met").alias("low"), F.greatest("block", "met").alias("high"),
                        "block", "row", "class_id", "total", "rest")
     others = rows.select("bucket", "low", "high", *[F.col(c).alias(f"other_{c}") for c in rows.columns[3:]])
-    met = rows.join(others, ["bucket", "low", "high"]).where("class_id < other_class_id")
+    met = join_rows(rows, others, ["bucket", "low", "high"]).where("class_id < other_class_id")
     met = met.where("(block = other_block) = (low = high)")
     shared, total = F.least("rest", "other_rest"), F.col("total") + F.col("other_total")
     # A little less than the threshold, as sums are rounded.
@@ -271,7 +278,7 @@ def leading_shingles(bags: DataFrame, threshold: float) -> DataFrame:
     Two documents that are alike have one of these in common: all that they share
     would else be among the others of one of them.
     """
-    rows = bags.join(bags.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
+    rows = join_rows(bags, bags.groupBy("shingle").agg(F.count("*").alias("n")), "shingle")
     of_row = Window.partitionBy("row")
     rarer = of_row.orderBy("n", "shingle").rowsBetween(Window.unboundedPreceding, -1)
     rows = rows.withColumns({"total": F.sum("weight").over(of_row), "rarer": F.coalesce(F.sum("weight").over(rarer), F.lit(0.0))})
@@ -300,7 +307,7 @@ def find_links(members: DataFrame, compare: Callable[[DataFrame], DataFrame],
     left = keep(keep_mixed(led, classes).select("row", "central").distinct())
     if left.isEmpty():
         return classes
-    led = without_leaders(keep_mixed(left.join(leading(left.select("row")), "row"), classes))
+    led = without_leaders(keep_mixed(join_rows(left, leading(left.select("row")), "row"), classes))
     classes = add(classes, pairs_with_leaders(led))
     return add(classes, pairs_between_classes(keep_mixed(led, classes), threshold))
 
@@ -310,7 +317,7 @@ def only_rows(table: DataFrame, wanted: DataFrame) -> DataFrame:
     are long, if they are few enough to be sent."""
     wanted = keep(wanted.distinct())
     few = wanted.count() <= BROADCAST_ROWS
-    return table.join(F.broadcast(wanted) if few else wanted.hint("merge"), "row", "left_semi")
+    return table.join(F.broadcast(wanted), "row", "left_semi") if few else join_rows(table, wanted, "row", "left_semi")
 
 
 def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) -> tuple[DataFrame, DataFrame]:
@@ -383,7 +390,7 @@ def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) ->
         # Leaders, which are in many pairs, come first, while the rows are short.
         for side in "ba":
             own = packed.select(F.col("row").alias(side), F.col("ids").alias(f"ids_{side}"), F.col("counts").alias(f"counts_{side}"))
-            pairs = pairs.join(own, side)
+            pairs = join_rows(pairs, own, side)
         return pairs.select("a", "b", "ids_a", "ids_b", "counts_a", "counts_b").mapInArrow(weigh_pairs, "a long, b long")
 
     def weigh_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -393,16 +400,16 @@ def classify_rows(docs: DataFrame, doc_id: str, text: str, threshold: float) ->
                                                  names=["row", "shingle", "weight"])
 
     def leading(wanted: DataFrame) -> DataFrame:
-        own = packed.join(wanted, "row", "left_semi").mapInArrow(weigh_shingles, "row long, shingle long, weight double")
+        own = join_rows(packed, wanted, "row", "left_semi").mapInArrow(weigh_shingles, "row long, shingle long, weight double")
         return leading_shingles(keep(own), threshold)
 
     classes = find_links(members, compare, leading, threshold).withColumnRenamed("class_id", "least_row")
-    found = copies.join(classes, F.col("first_copy.row") == F.col("member"), "left")
+    found = join_rows(copies, classes, F.col("first_copy.row") == F.col("member"), "left")
     found = keep(found.select(*content, "first_copy", F.coalesce("least_row", "first_copy.row").alias("least_row")))
     names = found.groupBy("least_row").agg(F.min("first_copy").alias("class"))
     # Kept in a table of its own, so that the join below can split the rows of a text with very many copies.
-    found = keep(found.join(names, "least_row").select(*content, "class"))
-    found = drawn.select("doc", *content).join(found, content)
+    found = keep(join_rows(found, names, "least_row").select(*content, "class"))
+    found = join_rows(drawn.select("doc", *content), found, content)
     return rows, found.select(F.col("doc.row").alias("row"), F.col("doc.id").alias("id"), F.col("class.id").alias("class_id"),
                               (F.col("doc.row") == F.col("class.row")).alias("stands_for_class"))
 
@@ -424,7 +431,7 @@ def keep_one_of_each(docs: DataFrame) -> DataFrame:
     """Of each class of near duplicates the row with the least id, with all
     columns."""
     rows, found = classify_rows(docs, "doc_id", "text", SIMILARITY)
-    return rows.join(found.where("stands_for_class"), "row", "left_semi").select("record.*")
+    return join_rows(rows, found.where("stands_for_class"), "row", "left_semi").select("record.*")
 
 
 def document_classes(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -292,6 +292,17 @@ def test_alike_documents_share_a_leading_shingle(spark):
     assert sum(map(len, leading.values())) < 0.6 * len(rows)
 
 
+def test_tables_that_grow_with_the_documents_are_not_broadcast(spark):
+    links = near_duplicates.connect(spark.createDataFrame([(2, 1), (3, 2)], "a long, b long"))
+    members = spark.createDataFrame([(1, n, 2, n) for n in range(3)], "bucket long, row long, central long, class_id long")
+    docs = spark.createDataFrame([(1, "a text of its own"), (2, "and one more text")], "doc_id long, text string")
+    assert sorted(map(tuple, links.collect())) == [(2, 1), (3, 1)]
+    for table in (near_duplicates.join_rows(members, links, members.row == links.member), near_duplicates.keep_one_of_each(docs),
+                  near_duplicates.find_near_duplicates(docs)):
+        plan = table._jdf.queryExecution().executedPlan().toString()
+        assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_one_row_of_each_class_is_kept_whatever_its_id(spark):
     rows = [(None, "a text of its own"), (None, "and one more text"), (1, "twice delivered"), (1, "twice delivered"),
             (2, "Twice, delivered!"), (None, "twice delivered"), (3, "last of all")]
