@@ -48,6 +48,22 @@ def test_held_out_documents_are_told_apart(spark):
     assert shares[0].predicted < 0.02 and shares[0].flagged < 0.05
 
 
+def test_all_labelled_documents_are_learned_from(spark, monkeypatch):
+    for bound in ("PART_BYTES", "TRAINING_BYTES"):
+        monkeypatch.setattr(toxicity, bound, 60_000, raising=False)
+    # Made-up texts: each insult is in one of 150, so that a small part of them shows few.
+    random, words = np.random.default_rng(4), np.array([f"word{n}" for n in range(200)])
+    texts = [" ".join(random.choice(words, 12)) + (f" insult{n // 3 % 50}x" if n % 3 == 0 else "") for n in range(3000)]
+    docs = spark.createDataFrame([(n, t, "en", int(n % 3 == 0)) for n, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, toxic int")
+    model = toxicity.learn_toxicity(docs.drop("toxic"), docs.select("doc_id", "toxic"))
+    seen = toxicity.texts_having([toxicity.word_pieces(t) for t in texts if "insult" in t]) > 0
+    insults = [toxicity.word_pieces(f"insult{n}x")[0, 0] for n in range(50)]
+    assert seen[insults].all() and model.weights["table"][insults].any(axis=1).all()
+    scored = toxicity.score_toxicity(docs, model, keep=("doc_id", "toxic"))
+    assert scored.where((F.col("score") >= 0.5) == (F.col("toxic") == 1)).count() > 2900
+
+
 def test_odd_rows(spark):
     # Made up for the test; the insult stands for toxic text.
     rows = [(n, "you fool, you fool" if n % 2 else "a fine day", "en", n % 2) for n in range(60)]
