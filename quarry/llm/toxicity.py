@@ -15,16 +15,15 @@ threshold of its own.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pyarrow as pa
-from pyspark import StorageLevel
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark import RDD
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.batches import map_texts, slices
+from quarry.llm.batches import map_texts
 from quarry.llm.contamination import FOLD
 from quarry.llm.quality import held_out
 from quarry.session import ship_by_value
@@ -48,8 +47,12 @@ WIDTHS, NARROW, FILTERS = (1, 3, 16, 64), 3, 8
 # Pieces in fewer of the labelled texts say nothing.
 LEAST_TEXTS = 8
 EPOCHS, BATCH, RATE, DECAY, SEED = 5, 64, 0.05, 1e-4, 5
+# Texts whose words are hashed together.
+TOGETHER = 16
 # Words of a text that the filters see at one time.
 SPAN = 1 << 16
+# Bits for each labelled document in the filter that goes before the join.
+MARKS = 16
 # Numbers of a vector that are added up together.
 CHUNK = 1 << 14
 
@@ -59,34 +62,54 @@ ODD = np.uint64(0x9E3779B97F4A7C15)
 def word_pieces(text: str) -> np.ndarray:
     """For each word of a text the table rows of its pieces. Words are runs of
     letters and digits, with only A-Z lower-cased."""
-    data = np.frombuffer(b" " + text.encode("utf-8").translate(FOLD) + b" ", dtype=np.uint8)
-    inside = data != 32
-    edges = np.flatnonzero(inside[1:] != inside[:-1]) + 1
-    starts, lengths = edges[::2], edges[1::2] - edges[::2]
+    return pieces_of([text])[0]
+
+
+def pieces_of(texts: Sequence[str]) -> list[np.ndarray]:
+    """``word_pieces`` of each text; numpy is slow on short texts one by one."""
+    found = []
+    for first in range(0, len(texts), TOGETHER):
+        some = [b" " + text.encode("utf-8").translate(FOLD) for text in texts[first:first + TOGETHER]]
+        data = np.frombuffer(b"".join(some) + b" ", dtype=np.uint8)
+        edges = np.flatnonzero(np.diff(data != 32)) + 1
+        starts, lengths = edges[::2], edges[1::2] - edges[::2]
+        ends = np.cumsum([len(text) for text in some])
+        found += np.split(hashed(data, starts, lengths), np.searchsorted(starts, ends[:-1]))
+    return found
+
+
+def hashed(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """Table rows of the pieces of the words that lie in ``data``."""
     if not len(starts):
         return np.zeros((0, 1 + len(BEGINNINGS)), dtype=np.int32)
-    place = np.arange(len(data)) - np.repeat(np.concatenate([[0], starts]), np.diff([0, *starts, len(data)]))
     powers = np.cumprod(np.full(int(lengths.max()) + 1, ODD))
-    summed = np.cumsum((data.astype(np.uint64) + np.uint64(1)) * powers[np.minimum(place, len(powers) - 1)])
-    before = summed[starts - 1]
-    pieces = [summed[starts + lengths - 1] - before + ODD]
-    pieces += [summed[starts + np.minimum(n, lengths) - 1] - before + np.uint64(n) for n in BEGINNINGS]
-    mixed = np.stack(pieces, axis=1) * np.uint64(0xBF58476D1CE4E5B9)
+    data, starts = data[starts[0]:], starts - starts[0]
+    place = np.arange(len(data)) - np.repeat(starts, np.diff(starts, append=len(data)))
+    summed = np.zeros(len(data) + 1, dtype=np.uint64)
+    np.cumsum((data + np.uint64(1)) * powers.take(place, mode="clip"), out=summed[1:])
+    before = summed.take(starts)
+    mixed = np.empty((len(starts), 1 + len(BEGINNINGS)), dtype=np.uint64)
+    mixed[:, 0] = summed.take(starts + lengths) - before + ODD
+    for n, size in enumerate(BEGINNINGS, 1):
+        mixed[:, n] = summed.take(starts + np.minimum(size, lengths)) - before + np.uint64(size)
+    mixed *= np.uint64(0xBF58476D1CE4E5B9)
     return ((mixed ^ (mixed >> np.uint64(32))) % np.uint64(BUCKETS)).astype(np.int32)
 
 
 def windows(words: np.ndarray, width: int) -> np.ndarray:
     """What a filter of a width sees at each place: the last ``width`` word vectors,
-    one after the other if narrow, else their sum."""
+    one after the other if narrow, else their sum. Wide ones are powers of 2."""
     if width <= NARROW:
         size = words.shape[1]
-        seen = np.zeros((len(words), width * size), words.dtype)
+        seen = np.zeros((len(words), width * size), words.dtype, order="F")
         for n in range(min(width, len(words))):
             seen[n:, n * size:(n + 1) * size] = words[:len(words) - n]
         return seen
-    summed = np.cumsum(words, axis=0, dtype=np.float64)
-    summed[width:] -= summed[:-width].copy()
-    return summed.astype(np.float32)
+    summed, seen = words.copy(order="F"), 1
+    while seen < min(width, len(words)):
+        summed[seen:] += summed[:-seen].copy(order="F")
+        seen *= 2
+    return summed
 
 
 def spread(slopes: np.ndarray, width: int) -> np.ndarray:
@@ -94,7 +117,7 @@ def spread(slopes: np.ndarray, width: int) -> np.ndarray:
     if width > NARROW:
         return windows(slopes[::-1], width)[::-1]
     size = slopes.shape[1] // width
-    total = slopes[:, :size].copy()
+    total = slopes[:, :size].copy(order="F")
     for n in range(1, width):
         total[:-n] += slopes[n:, n * size:(n + 1) * size]
     return total
@@ -104,7 +127,7 @@ def texts_having(texts: Sequence[np.ndarray]) -> np.ndarray:
     """For each table row the number of texts with such a piece."""
     having = np.zeros(BUCKETS, dtype=np.int64)
     for text in texts:
-        having[np.unique(text)] += 1
+        having[text] += 1  # once, however often a piece occurs
     return having
 
 
@@ -138,10 +161,10 @@ class TextNetwork:
         self.squares = {name: np.full_like(w, 1e-6) for name, w in weights.items()}
 
     def vectors(self, pieces: np.ndarray) -> np.ndarray:
-        total = self.weights["table"][pieces[:, 0]]
+        total = self.weights["table"].take(pieces[:, 0], axis=0)
         for n in range(1, pieces.shape[1]):
-            total = total + self.weights["table"][pieces[:, n]]
-        return np.maximum(total, 0)
+            total += self.weights["table"].take(pieces[:, n], axis=0)
+        return np.maximum(total, 0, order="F")
 
     def raw_score(self, pieces: np.ndarray) -> float:
         """The score of a text before the logistic function. Long texts are seen in
@@ -155,58 +178,77 @@ class TextNetwork:
             peaks = np.maximum(peaks, np.concatenate(found))
         return float(peaks @ self.weights["out"] + self.weights["shift"][0])
 
-    def step(self, name: str, slope: np.ndarray, rows: np.ndarray | slice = slice(None)) -> None:
-        slope = slope + DECAY * self.weights[name][rows]
-        self.squares[name][rows] += slope ** 2
-        self.weights[name][rows] -= RATE * slope / np.sqrt(self.squares[name][rows])
+    def laid_out(self, texts: Sequence[np.ndarray]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+        """Texts one after the other, with room before each for windows that begin
+        before it: all pieces, where each text starts, each word's place, and the word
+        vectors by place."""
+        pieces = np.concatenate(texts)
+        starts = np.cumsum([WIDTHS[-1] + len(t) for t in texts]) - [len(t) for t in texts]
+        places = np.concatenate([np.arange(s, s + len(t)) for s, t in zip(starts, texts)])
+        words = np.zeros((int(places[-1]) + 1, DIMENSIONS), np.float32, order="F")
+        for column, own in zip(words.T, self.vectors(pieces).T):
+            column[places] = own
+        return pieces, starts, places, words
+
+    def raw_scores(self, texts: Sequence[np.ndarray]) -> np.ndarray:
+        """``raw_score`` of each text, many at a time."""
+        short = np.array([0 < len(t) <= SPAN for t in texts], dtype=bool)
+        scores = np.array([0 if few else self.raw_score(t) for few, t in zip(short, texts)], dtype=np.float64)
+        short = np.flatnonzero(short)
+        for some in (short[at:at + BATCH] for at in range(0, len(short), BATCH)):
+            own = [texts[n] for n in some]
+            _, starts, _, words = self.laid_out(own)
+            # The highest values within each text; those between texts are left out.
+            bounds = np.stack([starts, starts + [len(t) for t in own]], axis=1).ravel()[:-1]
+            found = [np.maximum.reduceat(self.weights[f"filter{w}"].T @ windows(words, w).T, bounds, axis=1)[:, ::2].T
+                     + self.weights[f"bias{w}"] for w in WIDTHS]
+            scores[some] = np.maximum(np.concatenate(found, axis=1), 0) @ self.weights["out"] + self.weights["shift"][0]
+        return scores
+
+    def step(self, name: str, slope: np.ndarray, rows: np.ndarray | None = None) -> None:
+        weights, squares = self.weights[name], self.squares[name]
+        rows = np.arange(len(weights)) if rows is None else rows
+        before = weights.take(rows, axis=0)
+        slope = slope + DECAY * before
+        summed = squares.take(rows, axis=0) + slope ** 2
+        squares[rows], weights[rows] = summed, before - RATE * slope / np.sqrt(summed)
 
     def learn(self, texts: Sequence[np.ndarray], labels: np.ndarray) -> None:
         """One step of gradient descent over a batch of texts, none without words."""
-        gap = WIDTHS[-1]
-        # Texts lie one after the other, with room before each for windows that begin before it.
-        starts = np.cumsum([gap + len(t) for t in texts]) - [len(t) for t in texts]
-        pieces = np.concatenate(texts)
-        places = np.concatenate([np.arange(s, s + len(t)) for s, t in zip(starts, texts)])
-        words = np.zeros((int(places[-1]) + 1, DIMENSIONS), np.float32)
-        words[places] = self.vectors(pieces)
+        pieces, starts, places, words = self.laid_out(texts)
         seen, peaks, peak_at = {}, [], []
-        text_of = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
-        firsts = np.concatenate([[0], np.flatnonzero(np.diff(text_of)) + 1])
         for width in WIDTHS:
             seen[width] = windows(words, width)
-            values = (seen[width] @ self.weights[f"filter{width}"] + self.weights[f"bias{width}"])[places]
-            top = np.maximum.reduceat(values, firsts, axis=0)
-            hit, filters = np.nonzero(values == top[text_of])
-            at = np.zeros(top.shape, dtype=np.int64)
-            at[text_of[hit], filters] = places[hit]
-            peaks.append(np.maximum(top, 0))
+            # A row for each filter, so that the values of one lie side by side.
+            values = self.weights[f"filter{width}"].T @ seen[width].T
+            at = np.stack([s + values[:, s:s + len(t)].argmax(axis=1) for s, t in zip(starts, texts)])
+            peaks.append(np.maximum(values[np.arange(FILTERS), at] + self.weights[f"bias{width}"], 0))
             peak_at.append(at)
         features = np.concatenate(peaks, axis=1)
         raw = features @ self.weights["out"] + self.weights["shift"][0]
         error = ((1 / (1 + np.exp(-raw))) - labels).astype(np.float32) / len(texts)
         slopes = np.where(features > 0, error[:, None] * self.weights["out"], 0)
-        word_slopes = np.zeros_like(words)
+        word_slopes = np.zeros_like(words)  # in the same order
         for n, width in enumerate(WIDTHS):
             own = slopes[:, n * FILTERS:(n + 1) * FILTERS]
-            of_windows = np.zeros_like(seen[width])
-            of_filters = np.empty_like(self.weights[f"filter{width}"])
-            for f in range(FILTERS):
-                at = peak_at[n][:, f]
-                of_filters[:, f] = own[:, f] @ seen[width][at]
-                of_windows[at] += own[:, f, None] * self.weights[f"filter{width}"][:, f]
-            word_slopes += spread(of_windows, width)
-            self.step(f"filter{width}", of_filters)
+            of_peaks = np.zeros((FILTERS, len(words)), np.float32)
+            of_peaks[np.arange(FILTERS), peak_at[n]] = own
+            word_slopes += spread((self.weights[f"filter{width}"] @ of_peaks).T, width)
+            self.step(f"filter{width}", (of_peaks @ seen[width]).T)
             self.step(f"bias{width}", own.sum(axis=0))
         self.step("out", features.T @ error)
         self.step("shift", error.sum(keepdims=True))
-        word_slopes = np.where(words > 0, word_slopes, 0)[places]
-        moved = np.flatnonzero(word_slopes.any(axis=1))
+        word_slopes *= words > 0
+        moved = np.flatnonzero(word_slopes.T.any(axis=0))
         if len(moved):
-            rows = pieces[moved].ravel()
-            order = np.argsort(rows, kind="stable")
-            rows, begins = np.unique(rows[order], return_index=True)
-            slopes = np.add.reduceat(word_slopes[moved[order // pieces.shape[1]]], begins, axis=0)
-            self.step("table", slopes[self.known[rows]], rows[self.known[rows]])
+            rows = pieces.take(np.searchsorted(places, moved), axis=0).ravel()
+            known = np.flatnonzero(self.known.take(rows))
+            order = known.take(np.argsort(rows.take(known), kind="stable"))
+            rows = rows.take(order)
+            begins = np.flatnonzero(np.diff(rows, prepend=-1))
+            slopes = np.ascontiguousarray(word_slopes[moved]).take(order // pieces.shape[1], axis=0)
+            if len(begins):
+                self.step("table", np.add.reduceat(slopes, begins, axis=0), rows.take(begins))
 
 
 def learn_texts(network: TextNetwork, texts: Sequence[np.ndarray], labels: np.ndarray, random: np.random.Generator) -> None:
@@ -226,34 +268,51 @@ def learn_texts(network: TextNetwork, texts: Sequence[np.ndarray], labels: np.nd
         network.learn([t for t, _ in chosen], np.array([label for _, label in chosen]))
 
 
-def add_up(rows: DataFrame, vector: Callable[[Iterator[tuple[list[np.ndarray], np.ndarray]]], np.ndarray]) -> np.ndarray:
-    """The sum of the vectors made from the rows of each partition, which come as lists
-    of texts, in word pieces, and their labels."""
-    def read(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
-        for batch in batches:
-            for at, n in slices(batch.column(0), PART_BYTES):
-                part = batch.slice(at, n)
-                yield [word_pieces(t or "") for t in part.column(0).to_pylist()], part.column(1).to_numpy()
-
-    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found = vector(read(batches)).astype(np.float64)
-        chunks = [(at, found[at:at + CHUNK]) for at in range(0, len(found), CHUNK)]
-        chunks = [(at, chunk.tobytes()) for at, chunk in chunks if at == 0 or chunk.any()]
-        yield pa.RecordBatch.from_arrays([pa.array([at for at, _ in chunks]), pa.array([c for _, c in chunks], pa.binary()),
-                                          pa.array([len(found)] * len(chunks))], names=["place", "numbers", "size"])
-
-    def add(table: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(own.as_buffer()) for own in table.column("numbers"))
-        return pa.table({"place": table.column("place")[:1], "numbers": pa.array([total.tobytes()], pa.binary()),
-                         "size": table.column("size")[:1]})
-
-    fields = "place long, numbers binary, size long"
-    sums = rows.select("text", "label").mapInArrow(cut, fields).groupBy("place").applyInArrow(add, fields).toArrow().to_pylist()
-    total = np.zeros(sums[0]["size"] if sums else 0)
-    for chunk in sums:
-        numbers = np.frombuffer(chunk["numbers"])
-        total[chunk["place"]:chunk["place"] + len(numbers)] = numbers
-    return total
+def labelled(rows: Iterator[Row], kept: bool) -> Iterator[list[Row]]:
+    """Those rows that are ``kept`` from the network, or the others, in lists with about
+    PART_BYTES of text."""
+    found, size = [], 0
+    for row in rows:
+        if row.kept == kept:
+            found.append(row)
+            size += len(row.text or "")
+            if size >= PART_BYTES:
+                yield found
+                found, size = [], 0
+    if found:
+        yield found
+
+
+def add_up(rows: RDD, vectors: Callable[[Iterator[tuple[list[np.ndarray], np.ndarray]]], np.ndarray],
+           partitions: list[int] | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """The sum of the vectors made from each partition, or from some, and for each
+    number how many partitions had another one than 0. Partitions are read as lists of
+    texts, in word pieces, and their labels."""
+    def cut(part: Iterator[Row]) -> Iterator[tuple[int, np.ndarray]]:
+        found = vectors((pieces_of([row.text or "" for row in some]), np.array([row.label for row in some]))
+                        for some in labelled(part, kept=False))
+        for at in range(0, found.shape[1], CHUNK):
+            chunk = found[:, at:at + CHUNK]
+            if at + CHUNK >= found.shape[1] or chunk.any():
+                yield at, chunk.copy()
+
+    def add(chunks: Iterable[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+        total, having = 0, 0
+        for chunk in chunks:
+            total, having = total + chunk.astype(np.float64), having + (chunk != 0).astype(np.float32)
+        return total, having
+
+    cuts = rows.mapPartitions(cut)
+    if partitions is None:
+        sums = cuts.groupByKey().mapValues(add).collect()
+    else:
+        sums = [(at, add([chunk])) for at, chunk in rows.context.runJob(cuts, lambda chunks: chunks, partitions)]
+    last, (end, _) = max(sums, key=lambda own: own[0])
+    total = np.zeros((len(end), last + end.shape[1]))
+    having = np.zeros(total.shape, np.float32)
+    for at, (numbers, nonzero) in sums:
+        total[:, at:at + CHUNK], having[:, at:at + CHUNK] = numbers, nonzero
+    return total, having
 
 
 def flat(arrays: dict[str, np.ndarray]) -> np.ndarray:
@@ -266,14 +325,14 @@ def shaped(numbers: np.ndarray, like: dict[str, np.ndarray]) -> dict[str, np.nda
     return {name: part.reshape(a.shape) for (name, a), part in zip(like.items(), parts)}
 
 
-def train_network(rows: DataFrame) -> TextNetwork:
-    """A network that tells each ``text`` with ``label`` 1 from the others. Each
-    partition is learned from by a copy of its own."""
+def train_network(rows: RDD) -> TextNetwork:
+    """A network that tells each ``text`` with ``label`` 1 from the others, but for those
+    that are ``kept`` from it. Each partition is learned from by a copy of its own."""
     def count(texts: Iterator[tuple[list[np.ndarray], np.ndarray]]) -> np.ndarray:
-        return sum((texts_having(own) for own, _ in texts), np.zeros(BUCKETS, dtype=np.int64))
+        return sum((texts_having(own) for own, _ in texts), np.zeros(BUCKETS, dtype=np.int64))[None]
 
-    def one_pass(network: TextNetwork, number: int, some: DataFrame) -> TextNetwork:
-        shared = rows.sparkSession.sparkContext.broadcast((network.weights, network.squares))
+    def one_pass(network: TextNetwork, number: int, partitions: list[int] | None = None) -> TextNetwork:
+        shared = rows.context.broadcast((network.weights, network.squares))
 
         def learn(texts: Iterator[tuple[list[np.ndarray], np.ndarray]]) -> np.ndarray:
             weights, squares = shared.value
@@ -281,10 +340,9 @@ def train_network(rows: DataFrame) -> TextNetwork:
             own.squares = {k: w.copy() for k, w in squares.items()}
             for part, labels in texts:
                 learn_texts(own, part, labels, random)
-            steps = flat(own.squares) - flat(squares)
-            return np.concatenate([flat(own.weights) - flat(weights), steps, steps > 0])
+            return np.stack([flat(own.weights) - flat(weights), flat(own.squares) - flat(squares)])
 
-        moves, steps, copies = np.split(add_up(some, learn), 3)
+        (moves, steps), (_, copies) = add_up(rows, learn, partitions)
         shared.unpersist()
         # A weight that only some copies have moved is averaged over those.
         copies = np.maximum(copies, 1)
@@ -292,11 +350,11 @@ def train_network(rows: DataFrame) -> TextNetwork:
         after.squares = shaped(flat(network.squares) + steps / copies, network.squares)
         return after
 
-    network = TextNetwork(weights_for(add_up(rows, count)))
+    network = TextNetwork(weights_for(add_up(rows, count)[0][0]))
     # Copies of a network that knows nothing yet would learn in different ways, so the first part goes ahead.
-    network = one_pass(network, 0, rows.where(F.spark_partition_id() == 0))
+    network = one_pass(network, 0, [0])
     for number in range(1, EPOCHS + 1):
-        network = one_pass(network, number, rows)
+        network = one_pass(network, number)
     return network
 
 
@@ -334,6 +392,22 @@ class ToxicityModel:
         return F.col("score") >= threshold
 
 
+def maybe_known(docs: DataFrame, known: DataFrame, doc_id: str) -> DataFrame:
+    """``docs`` without most of those whose id is not in ``known``, and with all others,
+    so that a join with it shuffles few texts in vain. Each known id sets a bit at a hashed
+    place; the bits, 64 in a row, are small enough to be sent to all tasks."""
+    bits = MARKS * max(known.count(), 1)
+
+    def place(ids: DataFrame) -> Column:
+        return F.pmod(F.xxhash64(ids[doc_id]), F.lit(bits))
+
+    marks = known.select(place(known).alias("place")).groupBy(F.shiftright("place", 6).alias("row_of_bits")).agg(
+        F.bit_or(F.expr("shiftleft(1L, cast(place & 63 as int))")).alias("bits"))
+    held = (F.shiftright(place(docs), 6) == marks["row_of_bits"]) & (
+        F.bit_get(marks["bits"], place(docs).bitwiseAND(F.lit(63)).cast("int")) == 1)
+    return docs.join(F.broadcast(marks), held, "left_semi")
+
+
 def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", text: str = "text", lang: str = "lang",
                    label: str = "toxic") -> ToxicityModel:
     """Learn from all documents labelled 1 (toxic) or 0. If there is only one label, or
@@ -341,22 +415,27 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame, doc_id: str = "doc_id", t
     known = labels.where(F.col(label).isNotNull()).groupBy(doc_id).agg(F.max(F.col(label).cast("int")).alias("label"))
     # Sizes are taken before the join, so that adding them up moves no texts.
     rows = docs.select(docs[doc_id], docs[text].alias("text"), docs[lang].alias("lang"), F.octet_length(docs[text]).alias("size"))
-    rows = rows.join(known, doc_id).select("text", "lang", "label", "size", (F.pmod(F.xxhash64(doc_id), F.lit(CALIBRATION)) == 0).alias("kept"))
+    rows = maybe_known(rows, known, doc_id)
+    # Joined by shuffling both, whatever their sizes, so that each partition has documents of all kinds.
+    rows = rows.join(known.hint("merge"), doc_id).select(
+        "text", "lang", "label", "size", (F.pmod(F.xxhash64(doc_id), F.lit(CALIBRATION)) == 0).alias("kept"))
     seen = rows.agg(F.min("label").alias("least"), F.max("label").alias("most"), F.sum("size").alias("size")).first()
     if seen.least == seen.most:
         return ToxicityModel(None, float(seen.most or 0), {})
-    rows = rows.repartition(1 + (seen.size or 0) // PART_BYTES).persist(StorageLevel.DISK_ONLY)
-    network = train_network(rows.where("not kept"))
+    # All passes read the shuffled texts of one RDD, so that no second copy of them is stored.
+    rows = rows.drop("size").coalesce(1 + (seen.size or 0) // PART_BYTES).rdd
+    network = train_network(rows)
     weights = docs.sparkSession.sparkContext.broadcast(network.weights)
 
-    def start():
+    def score(part: Iterator[Row]) -> Iterator[tuple[str | None, float, int]]:
         own = TextNetwork(weights.value)
-        return lambda texts: [(round(own.raw_score(word_pieces(t)), 2),) for t in texts]
+        for some in labelled(part, kept=True):
+            scores = own.raw_scores(pieces_of([row.text or "" for row in some]))
+            yield from ((row.lang, round(float(raw), 2), row.label) for row, raw in zip(some, scores))
 
     # Scores are rounded, so that there are few of them however many documents there are.
-    scored = map_texts(rows.where("kept"), "text", ("lang", "label"), "raw double", start).groupBy("lang", "raw")
+    scored = rows.mapPartitions(score).toDF("lang string, raw double, label int").groupBy("lang", "raw")
     found = scored.agg(F.sum("label").alias("toxic"), F.count("*").alias("texts")).toPandas()
-    rows.unpersist()
     raw, toxic, texts = (found[c].to_numpy(dtype=np.float64) for c in ("raw", "toxic", "texts"))
     langs, middle, thresholds = found["lang"].to_numpy(), best_threshold(raw, toxic, texts), {}
     for name in sorted({name for name in langs if name is not None}):
@@ -375,7 +454,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, keep: Sequence[str] =
 
     def start():
         network = TextNetwork(shared.value)
-        return lambda texts: [(logistic(network.raw_score(word_pieces(t)) - middle),) for t in texts]
+        return lambda texts: [(logistic(raw - middle),) for raw in network.raw_scores(pieces_of(texts))]
 
     return map_texts(docs, text, keep, "score double", start)
 
@@ -384,7 +463,7 @@ def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, and whether it reaches its language's
     threshold. A fifth of the documents is never learned from."""
     docs = read_table(spark, data_dir, "documents")
-    model = learn_toxicity(docs, read_table(spark, data_dir, "labels").where(~held_out()))
+    model = learn_toxicity(docs.where(~held_out()), read_table(spark, data_dir, "labels").where(~held_out()))
     return score_toxicity(docs, model, keep=("doc_id", "lang")).select(
         "doc_id", held_out().alias("held_out"), "score", (F.col("score") >= TOXIC_FROM).cast("int").alias("predicted"),
         model.flagged(F.col("lang")).alias("flagged"))

@@ -37,6 +37,23 @@ def test_long_texts_are_seen_whole(monkeypatch):
     assert np.allclose(whole, [network.raw_score(t) for t in texts], atol=1e-3)
 
 
+def test_texts_are_scored_together_as_alone():
+    random = np.random.default_rng(8)
+    texts = [" ".join(f"Word{n}" for n in random.integers(0, 90, size)) for size in (5, 0, 1, 300, 64, 2, 700)] + [" é;"]
+    pieces = toxicity.pieces_of(texts)
+    assert all((own == toxicity.word_pieces(t)).all() and len(own) == len(t.split()) for own, t in zip(pieces, texts))
+    network = toxicity.TextNetwork(toxicity.first_weights(pieces * 3))
+    assert np.allclose(network.raw_scores(pieces), [network.raw_score(p) for p in pieces], atol=1e-4)
+
+
+def test_only_texts_that_may_be_labelled_are_shuffled(spark):
+    docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("text").alias("text"))
+    known = docs.where("doc_id % 10 = 3").select("doc_id")
+    left = toxicity.maybe_known(docs, known, "doc_id")
+    assert left.join(known, "doc_id").count() == 2000 and left.count() < 4000
+    assert toxicity.maybe_known(docs, known.limit(0), "doc_id").isEmpty()
+
+
 def test_held_out_documents_are_told_apart(spark):
     data = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     scored = toxicity.document_toxicity(spark, data)
